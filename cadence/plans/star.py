@@ -78,11 +78,11 @@ def songs_first_per_id(song_records: DataFrame) -> DataFrame:
     return picked.select(*SONG_COLUMNS)
 
 
-def _artist_rows(song_records: DataFrame) -> DataFrame:
+def _artist_rows(song_records: DataFrame, with_file: bool = True) -> DataFrame:
     return song_records.select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
-        "source_file")
+        *(["source_file"] if with_file else []))
 
 
 def artists_first_per_id(song_records: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def artists_first_per_id(song_records: DataFrame) -> DataFrame:
 
 def artists_distinct_rows(song_records: DataFrame) -> DataFrame:
     """Distinct artist attribute rows; an artist with two locations appears twice."""
-    return distinct_rows(_artist_rows(song_records), ARTIST_COLUMNS)
+    return distinct_rows(_artist_rows(song_records, with_file=False), ARTIST_COLUMNS)
 
 
 def song_artist_lookup(song_records: DataFrame) -> DataFrame:
@@ -159,17 +159,18 @@ def users_new_only(events: DataFrame, known_users: DataFrame) -> DataFrame:
 # Time
 
 def time_dimension(events: DataFrame, *, whole_seconds: bool = False, with_day: bool = True,
-                   sunday_first: bool = False) -> DataFrame:
+                   sunday_first: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct play times with UTC calendar parts.
 
     ``whole_seconds`` cuts times to the second before deduplication;
     ``with_day`` adds the day of month; ``sunday_first`` numbers weekdays from
     Sunday = 0 instead of Monday = 0.  Times are deduplicated before the parts
-    are derived, so each part is computed once per distinct time.
+    are derived, so each part is computed once per distinct time.  ``by``
+    names columns (such as a load date) that times are distinct within.
     """
-    ts = plays(events).select("ts")
+    ts = plays(events).select(*by, "ts")
     if whole_seconds:
-        distinct = ts.select(floor_div("ts", 1000).alias("_s")).distinct()
+        distinct = ts.select(*by, floor_div("ts", 1000).alias("_s")).distinct()
         ms = F.col("_s") * F.lit(1000)
         start = F.timestamp_seconds(F.col("_s"))
     else:
@@ -177,7 +178,7 @@ def time_dimension(events: DataFrame, *, whole_seconds: bool = False, with_day:
         ms = F.col("_s")
         start = epoch_ms_to_timestamp(F.col("_s"))
     parts = calendar_parts(ms, with_day=with_day, sunday_first=sunday_first)
-    return distinct.select(start.alias("start_time"), *[c.alias(n) for n, c in parts.items()])
+    return distinct.select(start.alias("start_time"), *[c.alias(n) for n, c in parts.items()], *by)
 
 
 def time_monday_weekday(events: DataFrame) -> DataFrame:
@@ -291,7 +292,8 @@ def songplays_title_artist(events: DataFrame, song_records: DataFrame,
     return dense_sequence(rows, "songplay_id", TITLE_ARTIST_ORDER, start).select(*FACT_COLUMNS)
 
 
-def three_key_rows(events: DataFrame, song_records: DataFrame, literal: bool = False) -> DataFrame:
+def three_key_rows(events: DataFrame, song_records: DataFrame, literal: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Daily fact rows without ids: every play, left-matched on title, artist and duration.
 
     A play with several matching records gives one row per record.  With
@@ -305,10 +307,11 @@ def three_key_rows(events: DataFrame, song_records: DataFrame, literal: bool = F
     song_col, artist_col = ((F.col("song"), F.col("artist")) if literal
                             else (F.col("_song_id"), F.col("_artist_id")))
     return joined.select(*_fact_select(epoch_ms_to_second("ts"), song_col, artist_col),
-                         F.col("itemInSession").alias("_item"))
+                         F.col("itemInSession").alias("_item"), *carry)
 
 
-def _three_key_order() -> list[Column]:
+def three_key_order() -> list[Column]:
+    """Id order of the daily fact rows (the last columns only break ties)."""
     return [F.col("start_time"), F.col("session_id"), F.col("_item"), F.col("user_id"),
             F.col("song_id").asc_nulls_first(), F.col("level"), F.col("artist_id"),
             F.col("location"), F.col("user_agent")]
@@ -322,7 +325,7 @@ def songplays_three_key_left(events: DataFrame, song_records: DataFrame,
                              start: int | Column = 0) -> DataFrame:
     """Daily fact, ids resolved: every play kept, dense ids from 0, whole-second times."""
     rows = three_key_rows(events, song_records)
-    return dense_sequence(rows, "songplay_id", _three_key_order(), start).select(*FACT_COLUMNS)
+    return dense_sequence(rows, "songplay_id", three_key_order(), start).select(*FACT_COLUMNS)
 
 
 def songplays_three_key_literal(events: DataFrame, song_records: DataFrame,
