@@ -360,7 +360,7 @@ def run_serving(spark: SparkSession, csv_root: str, database: str, extract_path:
     rows = [("play_extract", spark.read.option("header", "true").csv(extract_path).count())]
     for table, (build, bucket, sort) in SERVING_LAYOUT.items():
         name = f"`{database}`.`{table}`"
-        stored = spark.table(name) if spark.catalog.tableExists(table, database) else None
+        stored = spark.table(name) if spark.catalog.tableExists(f"{database}.{table}") else None
         merged = stage(build(text, stored), f"serving-{table}")
         write_clustered(merged, name, bucket, buckets, sort)
         rows.append((table, spark.table(name).count()))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,18 @@ from cadence import schemas
 from cadence.session import scratch_dir
 
 
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession):
+    """Overwrite only the partitions a write produces, for the duration of the block."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Columns and partition columns of one stored table."""
@@ -152,8 +165,8 @@ class Store:
         """
         staged = self._stage(df.select(*self.columns(table)), table)
         present = {r[0] for r in staged.select(column).distinct().collect()}
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name(table)))
+        with _dynamic_overwrite(self.spark):
+            staged.write.insertInto(self.name(table), overwrite=True)
         for v in values:
             if v not in present:
                 literal = v.isoformat() if isinstance(v, dt.date) else v
