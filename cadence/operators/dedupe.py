@@ -106,7 +106,8 @@ def upsert_last_wins(target: DataFrame | None, incoming: DataFrame, keys: Sequen
     Stored rows arrive before all incoming rows.  Loading the same rows twice
     changes nothing.
     """
-    values = [c for c in incoming.columns if c not in keys]
+    values = [c for c in incoming.columns
+              if c not in keys and (target is None or c in target.columns)]
     order = _cols(order_by)
     staged = incoming.select(*keys, *values, F.lit(1).alias("_batch"),
                              *[o.alias(f"_k{i}") for i, o in enumerate(order)])
