@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -21,13 +22,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False) -> str:
+                      dynamic: bool = False, tasks: int | None = None,
+                      files_per_partition: int = 4) -> str:
     """Write Parquet partitioned by ``by`` (one folder level per column).
 
-    ``dynamic`` replaces only the partitions present in ``df`` instead of the
-    whole folder.
+    By default rows are rebalanced on the partition columns, so task sizes
+    follow the data volume and a large partition value is split over several
+    tasks — the right layout for big fact tables with few folders.  For a
+    small table with many folders (one per artist, say) pass ``tasks``: rows
+    are hash-distributed over that many writers on (partition columns, a salt
+    of at most ``files_per_partition`` values), so folders are written in
+    parallel and no folder gets more than that many files.  ``dynamic``
+    replaces only the partitions present in ``df`` instead of the whole folder.
     """
-    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+    if tasks:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        spread = df.repartition(tasks, *[F.col(c) for c in by], salt)
+    else:
+        spread = df.hint("rebalance", *by)
+    writer = spread.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
