@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import (check_primary_key, count_nulls, count_orphans, count_too_long)
+from cadence.operators import check_primary_key, count_nulls, count_too_long
 from cadence.plans import reports, serving, star
 from cadence.plans.inputs import Inputs
 
@@ -209,25 +209,42 @@ def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Orphan references of the resolved and the literal daily fact tables.
 
-    Orphans are counted from the fact rows before ids are assigned: ids do not
-    change which references have parents.
+    Both facts have the same rows (the three-key left join) and differ only in
+    what their id columns hold, so the join runs once.  Each row's six
+    references are unpivoted to (fact, ref, value), reduced to distinct values
+    with row counts, and anti-joined once against all parent keys.  Ids are
+    not needed: they do not change which references have parents.
     """
     i = _in(spark, root)
     events, songs = i.activity_log, i.song_records
-    parents = {
-        "song_id": (star.songs_all_rows(songs), "song_id"),
-        "artist_id": (star.artists_distinct_rows(songs), "artist_id"),
-        "user_id": (star.users_distinct_rows(events), "user_id"),
-        "start_time": (star.time_whole_seconds(events), "start_time"),
-    }
-    out = None
-    for fact, literal in (("resolved", False), ("literal", True)):
-        rows = star.three_key_rows(events, songs, literal=literal)
-        for ref, (parent, column) in parents.items():
-            part = count_orphans(rows, ref, parent, column).select(
-                F.lit(fact).alias("fact"), F.lit(ref).alias("ref"), "orphans")
-            out = part if out is None else out.unionByName(part)
-    return out
+    rows = star.three_key_rows(events, songs, carry=("song", "artist"))
+    refs = [("resolved", "song_id", F.col("song_id")), ("resolved", "artist_id", F.col("artist_id")),
+            ("resolved", "user_id", F.col("user_id")),
+            ("resolved", "start_time", F.col("start_time")),
+            ("literal", "song_id", F.col("song")), ("literal", "artist_id", F.col("artist")),
+            ("literal", "user_id", F.col("user_id")),
+            ("literal", "start_time", F.col("start_time"))]
+    long = rows.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("fact"), F.lit(r).alias("ref"), c.cast("string").alias("value"))
+        for f, r, c in refs])).alias("_r")).select("_r.*")
+    values = (long.where(F.col("value").isNotNull())
+              .groupBy("fact", "ref", "value").agg(F.count(F.lit(1)).alias("_rows")))
+    parent_keys = [
+        ("song_id", star.songs_all_rows(songs).select("song_id")),
+        ("artist_id", star.artists_distinct_rows(songs).select("artist_id")),
+        ("user_id", star.users_distinct_rows(events).select("user_id")),
+        ("start_time", star.time_whole_seconds(events).select("start_time")),
+    ]
+    parents = None
+    for ref, frame in parent_keys:
+        part = frame.select(F.lit(ref).alias("ref"), F.col(frame.columns[0]).cast("string")
+                            .alias("value")).where(F.col("value").isNotNull())
+        parents = part if parents is None else parents.unionByName(part)
+    orphans = (values.join(parents.distinct(), ["ref", "value"], "left_anti")
+               .groupBy("fact", "ref").agg(F.sum("_rows").alias("_orphans")))
+    combos = spark.createDataFrame([(f, r) for f, r, _ in refs], "fact string, ref string")
+    return combos.join(orphans, ["fact", "ref"], "left").select(
+        "fact", "ref", F.coalesce(F.col("_orphans"), F.lit(0)).cast("long").alias("orphans"))
 
 
 def not_null_check(spark: SparkSession, root: str) -> DataFrame:
