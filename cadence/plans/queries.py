@@ -119,7 +119,7 @@ def songplays_three_key_left(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songplays_three_key_literal(spark: SparkSession, root: str) -> DataFrame:
-    """Daily fact as originally stored, title and artist text in the id columns."""
+    """Daily fact in the literal layout: title and artist text in the id columns."""
     i = _in(spark, root)
     return star.songplays_three_key_literal(i.activity_log, i.song_records)
 

@@ -297,8 +297,8 @@ def three_key_rows(events: DataFrame, song_records: DataFrame, literal: bool = F
     """Daily fact rows without ids: every play, left-matched on title, artist and duration.
 
     A play with several matching records gives one row per record.  With
-    ``literal`` the id columns hold the play's own title and artist text, as
-    the original daily load stored them.
+    ``literal`` the id columns hold the play's own title and artist text (the
+    literal layout some downstream readers of the daily fact expect).
     """
     songs = _catalogue(song_records)
     cond = ((F.col("song") == F.col("_title")) & (F.col("artist") == F.col("_artist_name"))
@@ -330,6 +330,6 @@ def songplays_three_key_left(events: DataFrame, song_records: DataFrame,
 
 def songplays_three_key_literal(events: DataFrame, song_records: DataFrame,
                                 start: int | Column = 0) -> DataFrame:
-    """Daily fact as originally stored: title and artist text in the id columns."""
+    """Daily fact in the literal layout: title and artist text in the id columns."""
     rows = three_key_rows(events, song_records, literal=True)
     return dense_sequence(rows, "songplay_id", LITERAL_ORDER, start).select(*FACT_COLUMNS)
