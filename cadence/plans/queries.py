@@ -169,6 +169,11 @@ def level_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.level_changes(_in(spark, root).activity_log)
 
 
+def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: longest run of consecutive days with a play."""
+    return reports.listening_streaks(_in(spark, root).activity_log)
+
+
 def approx_listeners_per_artist(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct listeners per artist."""
     return reports.approx_listeners_per_artist(_in(spark, root).activity_log)

@@ -102,6 +102,29 @@ def approx_session_length_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99
         F.col("_v").cast("double").alias("events_estimate"))
 
 
+def listening_streaks(events: DataFrame) -> DataFrame:
+    """Per logged-in user: the longest run of consecutive UTC days with a play.
+
+    Plays are first reduced to distinct (user, day), so the per-user window
+    holds at most one row per calendar day however heavy the account.  Days
+    of one run share ``day - row_number``; the earliest longest run is kept.
+    """
+    days = (star.user_plays(events)
+            .select(star.user_id().alias("user_id"), utc_date("ts").alias("day"))
+            .distinct())
+    order = Window.partitionBy("user_id").orderBy("day")
+    runs = (days.withColumn("_run", F.date_sub("day", F.row_number().over(order)))
+            .groupBy("user_id", "_run")
+            .agg(F.min("day").alias("start"), F.max("day").alias("end"),
+                 F.count(F.lit(1)).alias("length")))
+    best = runs.groupBy("user_id").agg(
+        F.min(F.struct((-F.col("length")).alias("_neg"), "start", "end")).alias("_best"),
+        F.sum("length").cast("long").alias("active_days"))
+    return best.select("user_id", (-F.col("_best._neg")).cast("int").alias("longest_streak"),
+                       F.col("_best.start").alias("streak_start"),
+                       F.col("_best.end").alias("streak_end"), "active_days")
+
+
 # ---------------------------------------------------------------------------
 # Files
 
