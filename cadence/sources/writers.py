@@ -63,7 +63,7 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
-               batch_size: int = 1000, num_partitions: int | None = None,
+               batch_size: int = 10_000, num_partitions: int | None = None,
                properties: dict[str, str] | None = None) -> None:
     """Write rows to a relational table over JDBC in batches, one connection per task.
 
