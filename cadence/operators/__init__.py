@@ -7,6 +7,8 @@ from cadence.operators.joins import bounded_broadcast, first_match_lookup, join_
 from cadence.operators.quality import (QualityCheckError, audit_by_file, check_not_empty,
                                        check_primary_key, count_nulls, count_orphans, count_rows,
                                        count_too_long, run_scalar_checks)
+from cadence.operators.select import (add_partition_columns, filter_non_empty, lookup_by_key,
+                                      preview, project_rename, union_batches)
 from cadence.operators.transitions import count_transitions
 
 __all__ = [
@@ -15,4 +17,6 @@ __all__ = [
     "bounded_broadcast", "first_match_lookup", "join_anti", "join_on", "QualityCheckError",
     "audit_by_file", "check_not_empty", "check_primary_key", "count_nulls", "count_orphans",
     "count_rows", "count_too_long", "run_scalar_checks", "count_transitions",
+    "add_partition_columns", "filter_non_empty", "lookup_by_key", "preview", "project_rename",
+    "union_batches",
 ]

@@ -34,7 +34,7 @@ from cadence.sources import (Store, scan_csv_text, scan_json_schema, stage_json_
                              stage_json_paths, write_clustered, write_csv_quoted, write_parquet,
                              write_partitioned)
 from cadence.sources.readers import relative_source
-from cadence.sources.store import DAILY_TABLES, STAR_NAMES, WAREHOUSE_TABLES, TableSpec
+from cadence.sources.store import STAR_NAMES, WAREHOUSE_TABLES, TableSpec
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -371,5 +371,5 @@ def run_serving(spark: SparkSession, csv_root: str, database: str, extract_path:
 __all__ = [
     "stage", "read_song_files", "read_log_files", "run_lake", "RELATIONAL_TABLES",
     "star_constraints", "run_relational", "events_from_staging", "run_warehouse", "load_days",
-    "run_daily", "run_backfill", "star_counts_by_date", "run_serving", "DAILY_TABLES",
+    "run_daily", "run_backfill", "star_counts_by_date", "run_serving",
 ]

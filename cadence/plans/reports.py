@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_timestamp, file_date, floor_div, utc_date, utc_hour
-from cadence.operators import count_transitions
+from cadence.operators import count_transitions, preview
 from cadence.plans import star
 
 # ---------------------------------------------------------------------------
@@ -239,6 +239,6 @@ def table_preview(events: DataFrame, song_records: DataFrame, n: int = 5) -> Dat
     """
     rows = star.first_match_rows(events, song_records)
     order = [F.col(c) for c in star.FIRST_MATCH_ORDER]
-    first = rows.orderBy(*order).limit(n)
+    first = preview(rows, n, order)
     numbered = first.withColumn("songplay_id", F.row_number().over(Window.orderBy(*order)).cast("long"))
     return numbered.select(*star.FACT_COLUMNS).orderBy("songplay_id")

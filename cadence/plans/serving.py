@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.functions import text_to_int
-from cadence.operators import upsert_last_wins
+from cadence.operators import filter_non_empty, lookup_by_key, upsert_last_wins
 
 
 def play_extract(csv_events: DataFrame) -> DataFrame:
     """CSV rows that name an artist, in the eleven extract columns, text unchanged."""
-    return csv_events.where(F.col("artist") != F.lit("")).select(*schemas.PLAY_EXTRACT_COLUMNS)
+    return filter_non_empty(csv_events, "artist").select(*schemas.PLAY_EXTRACT_COLUMNS)
 
 
 def play_extract_count(csv_events: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def play_extract_count(csv_events: DataFrame) -> DataFrame:
 
 
 def _with_file(csv_events: DataFrame) -> DataFrame:
-    return csv_events.where(F.col("artist") != F.lit(""))
+    return filter_non_empty(csv_events, "artist")
 
 
 def session_items_table(csv_events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -85,19 +85,17 @@ def song_listeners_table(csv_events: DataFrame, stored: DataFrame | None = None)
 
 def session_item(table: DataFrame, session_id: int, item: int) -> DataFrame:
     """Artist, title and length played at one (session, item): at most one row."""
-    return (table.where((F.col("sessionid") == F.lit(session_id))
-                        & (F.col("itemInSession") == F.lit(item)))
+    return (lookup_by_key(table, sessionid=session_id, itemInSession=item)
             .select("artist", "song", "song_length"))
 
 
 def user_session_playlist(table: DataFrame, user_id: int, session_id: int) -> DataFrame:
     """Songs one user played in one session, in numeric item order, with the user's name."""
-    return (table.where((F.col("userid") == F.lit(user_id))
-                        & (F.col("sessionid") == F.lit(session_id)))
+    return (lookup_by_key(table, userid=user_id, sessionid=session_id)
             .select("itemInSession", "artist", "song", "firstName", "lastName")
             .orderBy("itemInSession"))
 
 
 def song_listeners(table: DataFrame, song: str) -> DataFrame:
     """Names of every user who played ``song`` (exact text), once per user id."""
-    return table.where(F.col("song") == F.lit(song)).select("firstName", "lastName")
+    return lookup_by_key(table, song=song).select("firstName", "lastName")

@@ -28,9 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import (calendar_parts, epoch_ms_to_second, epoch_ms_to_timestamp,
-                               floor_div, text_to_int, utc_date)
-from cadence.operators import (bounded_broadcast, dense_sequence, distinct_rows, first_match_lookup,
-                               first_per_key, latest_per_key, surrogate_unique, upsert_columns)
+                               floor_div, text_to_int)
+from cadence.operators import (add_partition_columns, bounded_broadcast, dense_sequence,
+                               distinct_rows, first_match_lookup, first_per_key, latest_per_key,
+                               surrogate_unique, upsert_columns)
 
 PLAY_PAGE = "NextSong"
 
@@ -224,11 +225,10 @@ def title_join_rows(events: DataFrame, song_records: DataFrame,
     """
     songs = bounded_broadcast(_catalogue(song_records).select("_title", "_song_id", "_artist_id"),
                               broadcast_rows)
-    joined = plays(events).join(songs, F.col("song") == F.col("_title"), "inner")
-    day = utc_date(F.col("ts"))
+    joined = add_partition_columns(plays(events).join(songs, F.col("song") == F.col("_title"),
+                                                      "inner"))
     return joined.select(*_fact_select(epoch_ms_to_timestamp("ts"), F.col("_song_id"),
-                                       F.col("_artist_id")),
-                         F.year(day).alias("year"), F.month(day).alias("month"))
+                                       F.col("_artist_id")), "year", "month")
 
 
 def songplays_title_join(events: DataFrame, song_records: DataFrame,

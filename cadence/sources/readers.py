@@ -44,6 +44,20 @@ def _reader(spark: SparkSession, recursive: bool, glob: str | None):
     return reader
 
 
+def scan_recursive(spark: SparkSession, root: str, fmt: str = "json",
+                   glob: str | None = "*.json", schema: StructType | None = None,
+                   **options: str) -> DataFrame:
+    """Every file matching ``glob`` at any depth under ``root`` (any Hadoop file system).
+
+    Listing is done by Spark (in parallel for large trees); other files are
+    ignored.  ``options`` go to the reader unchanged.
+    """
+    reader = _reader(spark, True, glob)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.options(**options).format(fmt).load(root)
+
+
 def scan_json_schema(spark: SparkSession, root: str, schema: StructType = schemas.SONG_JSON,
                      glob: str | None = "*.json", recursive: bool = True,
                      with_source: bool = True, fail_fast: bool = True) -> DataFrame:
@@ -224,7 +238,7 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 __all__ = [
-    "relative_source", "scan_json_schema", "scan_json_infer", "scan_csv_text", "conform",
+    "relative_source", "scan_recursive", "scan_json_schema", "scan_json_infer", "scan_csv_text", "conform",
     "read_event_csv_typed", "stage_json_auto", "EVENT_JSON_PATHS", "stage_json_paths",
     "stage_dated", "scan_parquet",
 ]
