@@ -128,3 +128,29 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
     assert "ReadSchema: struct<page:string,ts:bigint,userId:string>" in plan
+
+
+def test_malformed_lines_fail_the_read(spark, tmp_root):
+    import pytest
+    from cadence.sources import scan_json_infer
+    _write(f"{tmp_root}/log_data/2018/11/2018-11-01-events.json",
+           [json.dumps(EVENT), '{"artist": "broken", "ts": '])  # deliberately cut short
+    with pytest.raises(Exception):
+        scan_json_infer(spark, tmp_root).collect()
+    with pytest.raises(Exception):
+        scan_json_schema(spark, tmp_root, schemas.EVENT_JSON).collect()
+
+
+def test_typed_csv_turns_empty_fields_into_nulls(spark, tmp_root):
+    from cadence.sources import read_event_csv_typed
+    header = ",".join(schemas.EVENT_CSV_COLUMNS)
+    row = {c: "" for c in schemas.EVENT_CSV_COLUMNS}
+    row.update(artist="Band, The", song='Say ""hi""', ts="1.54111E+12", userId="39",
+               sessionId="7", itemInSession="2", length="1.5")
+    line = ",".join(f'"{v}"' if ("," in v or '"' in v) else v for v in row.values())
+    _write(f"{tmp_root}/event_data/2018-11-01-events.csv", [header, line])
+    r = read_event_csv_typed(spark, tmp_root).first()
+    assert (r.artist, r.song, r.ts, r.userId, r.sessionId, r.length) == \
+        ("Band, The", 'Say "hi"', 1541110000000, 39, 7, 1.5)
+    assert r.firstName is None and r.status is None and r.registration is None
+    assert r.source_file == "event_data/2018-11-01-events.csv"
