@@ -1,8 +1,8 @@
 """Equi-joins between facts and catalogue dimensions.
 
 All joins here are equi-joins; null keys never match.  A dimension is
-broadcast only after its row count has been checked against a bound
-(``limit(bound + 1).count()`` stops as soon as the bound is exceeded).
+broadcast only after its row count and byte size have been checked against
+bounds (the probe reads at most ``bound + 1`` rows, so it stops early).
 Beyond the bound the join stays a shuffle join, and adaptive execution may
 still turn it into a broadcast from measured sizes or split skewed partitions
 (hit songs take a visible share of all plays).
@@ -11,22 +11,36 @@ still turn it into a broadcast from measured sizes or split skewed partitions
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Largest dimension, in rows, that is broadcast to every task without further checks.
+# Largest dimension that is broadcast to every task: a row bound and a byte bound.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` provably has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+              if isinstance(f.dataType, (StringType, BinaryType)) else F.lit(8)
+              for f in df.schema.fields]
+    return reduce(lambda a, b: a + b, widths, F.lit(0))
 
-    ``max_rows=None`` or 0 switches the hint off.
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast when ``df`` provably has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The probe reads at most ``max_rows + 1`` rows, so checking a large frame
+    stops early.  ``max_rows=None`` or 0 switches the hint off.
     """
     if not max_rows:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
+                                       F.sum(_row_bytes(df)).alias("bytes")).first()
+    if probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

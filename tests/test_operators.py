@@ -102,3 +102,20 @@ def test_transitions_ignore_unknown_values(spark):
     out = count_transitions(df, "u", "level", ["t"], F.col("t"),
                             {"up": ("free", "paid"), "down": ("paid", "free")}).collect()
     assert [(r.up, r.down, r.last_level) for r in out] == [(0, 1, "free")]
+
+
+def test_broadcast_hint_needs_both_bounds(spark):
+    import io
+    from contextlib import redirect_stdout
+    from cadence.operators import bounded_broadcast
+
+    def hinted(df):
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            df.join(spark.range(3).withColumnRenamed("id", "k"), "k").explain("extended")
+        return "strategy=broadcast" in buf.getvalue()
+
+    small = spark.createDataFrame([(1, "x" * 10), (2, "y")], "k long, v string")
+    assert hinted(bounded_broadcast(small, max_rows=10, max_bytes=1000))
+    assert not hinted(bounded_broadcast(small, max_rows=1, max_bytes=1000))
+    assert not hinted(bounded_broadcast(small, max_rows=10, max_bytes=20))
