@@ -102,6 +102,19 @@ def approx_session_length_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99
         F.col("_v").cast("double").alias("events_estimate"))
 
 
+def artist_reach_by_level(events: DataFrame) -> DataFrame:
+    """Per artist text and subscription level: plays and distinct logged-in listeners.
+
+    Plays are first reduced to (artist, level, user) counts, so a heavy
+    listener or a hit artist is collapsed map-side before the final grouping.
+    """
+    per_user = (star.plays(events)
+                .groupBy("artist", "level", "userId").agg(F.count(F.lit(1)).alias("_plays")))
+    return per_user.groupBy("artist", "level").agg(
+        F.sum("_plays").cast("long").alias("plays"),
+        F.count_if(F.col("userId") != F.lit("")).cast("long").alias("listeners"))
+
+
 def listening_streaks(events: DataFrame) -> DataFrame:
     """Per logged-in user: the longest run of consecutive UTC days with a play.
 
