@@ -60,16 +60,21 @@ def scan_recursive(spark: SparkSession, root: str, fmt: str = "json",
 
 def scan_json_schema(spark: SparkSession, root: str, schema: StructType = schemas.SONG_JSON,
                      glob: str | None = "*.json", recursive: bool = True,
-                     with_source: bool = True, fail_fast: bool = True) -> DataFrame:
+                     with_source: bool = True, fail_fast: bool = True,
+                     multi_line: bool = False) -> DataFrame:
     """Read JSON files under ``root`` with a declared schema (no inference pass).
 
     Only files matching ``glob`` at any depth are read.  Keys are matched to
     fields by exact name; a missing key gives null and unknown keys are
     ignored.  A malformed record fails the read when ``fail_fast``.
+    ``multi_line`` accepts objects spread over several lines, at the price of
+    reading each file as one split.
     """
     reader = _reader(spark, recursive, glob).schema(schema)
     if fail_fast:
         reader = reader.option("mode", "FAILFAST")
+    if multi_line:
+        reader = reader.option("multiLine", "true")
     df = reader.json(root)
     cols = [F.col(f.name) for f in schema.fields]
     if with_source:
@@ -97,18 +102,21 @@ def scan_json_infer(spark: SparkSession, root: str, glob: str | None = "*.json",
 def scan_csv_text(spark: SparkSession, root: str,
                   columns: Sequence[str] = tuple(schemas.EVENT_CSV_COLUMNS),
                   glob: str | None = "*.csv", recursive: bool = True,
-                  with_source: bool = True) -> DataFrame:
+                  with_source: bool = True, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header into text columns, exactly as printed.
 
     Quoted fields may hold commas and doubled quotes.  Empty fields are read as
     empty text (the same as the exports write them), never trimmed.
+    ``multi_line`` accepts line breaks inside quoted fields, at the price of
+    reading each file as one split.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     reader = (_reader(spark, recursive, glob).schema(schema)
               .option("header", "true").option("quote", '"').option("escape", '"')
               .option("mode", "FAILFAST")
               .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+              .option("ignoreTrailingWhiteSpace", "false")
+              .option("multiLine", "true" if multi_line else "false"))
     df = reader.csv(root)
     cols = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]
     if with_source:

@@ -154,3 +154,13 @@ def test_typed_csv_turns_empty_fields_into_nulls(spark, tmp_root):
         ("Band, The", 'Say "hi"', 1541110000000, 39, 7, 1.5)
     assert r.firstName is None and r.status is None and r.registration is None
     assert r.source_file == "event_data/2018-11-01-events.csv"
+
+
+def test_multi_line_records(spark, tmp_root):
+    _write(f"{tmp_root}/j/TR1.json", [json.dumps(SONG, indent=2)])
+    df = scan_json_schema(spark, f"{tmp_root}/j", schemas.SONG_JSON, multi_line=True)
+    assert [r.song_id for r in df.collect()] == ["SO1"]
+    _write(f"{tmp_root}/c/x.csv", ["a,b", '"line one\nline two",2'])
+    back = scan_csv_text(spark, f"{tmp_root}/c", columns=["a", "b"], with_source=False,
+                         multi_line=True)
+    assert [tuple(r) for r in back.collect()] == [("line one\nline two", "2")]
