@@ -79,9 +79,13 @@ def write_clustered(df: DataFrame, table: str, bucket_by: str, buckets: int,
                     sort_by: Sequence[str], mode: str = "overwrite") -> str:
     """Store ``df`` as a catalog table bucketed by one key and sorted within buckets.
 
-    A lookup on the bucket key then reads one bucket's files only, and rows of
-    a key come back in clustering order within the bucket.
+    Rows are sorted by the bucket key first and then by ``sort_by``, so a
+    key's rows are contiguous and in clustering order.  A lookup on the key
+    then skips row groups by their min/max statistics, and reads a single
+    bucket when the session plans bucketed scans for filters
+    (``spark.sql.sources.bucketing.autoBucketedScan.enabled=false``).
     """
+    order = [bucket_by, *[c for c in sort_by if c != bucket_by]]
     (df.write.mode(mode).format("parquet")
-     .bucketBy(buckets, bucket_by).sortBy(*sort_by).saveAsTable(table))
+     .bucketBy(buckets, bucket_by).sortBy(*order).saveAsTable(table))
     return table

@@ -164,3 +164,20 @@ def test_multi_line_records(spark, tmp_root):
     back = scan_csv_text(spark, f"{tmp_root}/c", columns=["a", "b"], with_source=False,
                          multi_line=True)
     assert [tuple(r) for r in back.collect()] == [("line one\nline two", "2")]
+
+
+def test_clustered_table_lookups_read_one_bucket(spark, data_dir):
+    import uuid
+    from cadence.plans.exports import user_session_clustered_write
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    table = user_session_clustered_write(spark, str(data_dir / "sf0.001"), buckets=8, database=db)
+    one = table.where((F.col("userid") == 7) & (F.col("sessionid") == 1))
+    key = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    spark.conf.set(key, "false")
+    try:
+        plan = plan_text(spark.table(f"{db}.user_session_items")
+                         .where((F.col("userid") == 7) & (F.col("sessionid") == 1)))
+    finally:
+        spark.conf.unset(key)
+    assert "SelectedBucketsCount: 1 out of 8" in plan
+    assert "EqualTo(userid,7)" in plan_text(one)
