@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_timestamp, file_date, floor_div, utc_date, utc_hour
-from cadence.operators import count_transitions, preview
+from cadence.operators import count_transitions, first_match_lookup, preview
 from cadence.plans import star
 
 # ---------------------------------------------------------------------------
@@ -184,11 +184,20 @@ def song_file_audit(song_records: DataFrame) -> DataFrame:
 def top_songs_by_plays(events: DataFrame, song_records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` catalogue songs played most often (ties: smaller song id), ranked from 1.
 
-    Plays are resolved with the one-row-per-play rule; only the ``n`` winners
-    are joined back to the lookup for their title and artist.
+    Plays are resolved with the one-row-per-play rule (smallest matching song
+    id per title, artist and duration).  Because a (title, artist, length)
+    triple resolves to at most one song, plays are first reduced to counts per
+    distinct triple, so the join sees distinct triples rather than every play;
+    only the ``n`` winners are joined back for their title and artist.
     """
-    resolved = star.first_match_rows(events, song_records).where(F.col("song_id").isNotNull())
-    counts = resolved.groupBy("song_id").agg(F.count(F.lit(1)).cast("long").alias("plays"))
+    triples = (star.plays(events).groupBy("song", "artist", "length")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    lookup = first_match_lookup(star.song_artist_lookup(song_records),
+                                ["title", "artist_name", "duration"], ["song_id"], ["song_id"])
+    cond = ((F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name"))
+            & (F.col("length") == F.col("duration")))
+    counts = (triples.join(lookup, cond, "inner")
+              .groupBy("song_id").agg(F.sum("_n").cast("long").alias("plays")))
     top = counts.orderBy(F.col("plays").desc(), F.col("song_id")).limit(n)
     names = star.song_artist_lookup(song_records).select("song_id", "title", "artist_name")
     ranked = top.join(names, "song_id", "left")
