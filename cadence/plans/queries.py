@@ -265,12 +265,29 @@ def not_null_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_length_check(spark: SparkSession, root: str) -> DataFrame:
-    """Values longer than the fixed widths of gender (1) and level (4)."""
+    """Values longer than the fixed widths of gender (1) and level (4).
+
+    The fact's level comes from the play, and a play appears once per
+    matching record (at least once), so only over-long plays are counted per
+    (title, artist, length) and weighted by their number of matches; the
+    catalogue join sees a handful of pre-aggregated rows, not every play.
+    """
     i = _in(spark, root)
     users = count_too_long(star.users_distinct_rows(i.activity_log), {"gender": 1, "level": 4},
                            "users")
-    facts = count_too_long(star.three_key_rows(i.activity_log, i.song_records), {"level": 4},
-                           "songplays")
+    too_long = F.char_length(F.rtrim(F.col("level"))) > F.lit(4)
+    long_plays = (star.plays(i.activity_log).where(too_long)
+                  .groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_n")))
+    matches = i.song_records.groupBy(
+        F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
+        F.col("duration").alias("_d")).agg(F.count(F.lit(1)).alias("_m"))
+    cond = ((F.col("song") == F.col("_t")) & (F.col("artist") == F.col("_a"))
+            & (F.col("length") == F.col("_d")))
+    facts = long_plays.join(matches, cond, "left").agg(
+        F.coalesce(F.sum(F.col("_n") * F.greatest(F.coalesce(F.col("_m"), F.lit(0)), F.lit(1))),
+                   F.lit(0)).alias("violations")).select(
+        F.lit("songplays").alias("table"), F.lit("level").alias("column"),
+        F.lit(4).alias("max_length"), "violations")
     return users.unionByName(facts).select(
         "table", "column", F.col("max_length").cast("int"), F.col("violations").cast("long"))
 

@@ -243,3 +243,23 @@ def test_level_changes_across_many_chunks_match_a_row_by_row_model(spark):
         if up + down:
             want[int(user)] = (up, down, levels[-1])
     assert got == want
+
+
+def test_width_check_counts_fact_rows_per_match(spark, tmp_root):
+    from cadence.plans import queries
+    from cadence.plans.reference_sql import reference_sql
+    from tests.compare import compare
+    ev = events_df(spark, [
+        dict(level="premium", song="T", artist="A", length=100.0, itemInSession=0),
+        dict(level="paid  ", song="T", artist="A", length=100.0, itemInSession=1),
+        dict(level="premium", song="X", artist="A", length=1.0, itemInSession=2),
+        dict(level=None, song="T", artist="A", length=100.0, itemInSession=3),
+    ])
+    sr = songs_df(spark, [dict(song_id="SO1"), dict(song_id="SO2")])
+    ev.write.parquet(f"{tmp_root}/activity_log.parquet")
+    sr.write.parquet(f"{tmp_root}/song_records.parquet")
+    df = queries.max_length_check(spark, tmp_root)
+    got = {(r.table, r.column): r.violations for r in df.collect()}
+    assert got[("songplays", "level")] == 3
+    ok, message = compare(df, tmp_root, reference_sql("max_length_check"))
+    assert ok, message
