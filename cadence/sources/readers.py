@@ -30,9 +30,14 @@ def _path_part(root: str) -> str:
 
 
 def relative_source(root: str) -> Column:
-    """``_metadata.file_path`` relative to ``root`` (scheme and authority ignored)."""
+    """``_metadata.file_path`` relative to ``root`` (scheme and authority ignored).
+
+    The metadata path is a URI, so escapes such as ``%20`` are decoded first; a
+    literal ``+`` (left as is in the URI) is protected from being read as a space.
+    """
+    decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     pattern = "^.*?" + re.escape(_path_part(root)) + "/(.*)$"
-    return F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
+    return F.regexp_extract(decoded, pattern, 1)
 
 
 def _reader(spark: SparkSession, recursive: bool, glob: str | None):

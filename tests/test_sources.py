@@ -181,3 +181,10 @@ def test_clustered_table_lookups_read_one_bucket(spark, data_dir):
         spark.conf.unset(key)
     assert "SelectedBucketsCount: 1 out of 8" in plan
     assert "EqualTo(userid,7)" in plan_text(one)
+
+
+def test_source_file_survives_escaped_characters(spark, tmp_root):
+    root = f"{tmp_root}/with space"
+    _write(f"{root}/song_data/a b/x%y+z.json", [json.dumps(SONG)])
+    df = scan_json_schema(spark, root, schemas.SONG_JSON)
+    assert [r.source_file for r in df.collect()] == ["song_data/a b/x%y+z.json"]
