@@ -237,17 +237,21 @@ def load_days(store: Store, events: DataFrame, songs_raw: DataFrame,
     store.replace(star.artists_distinct_rows(songs_raw), "artists")
 
 
+# Where a day's log file lives under the log root.
+DAILY_LOG_PATTERN = "log_data/{Y}/{m}/{Y}-{m}-{d}-events.json"
+
+
 def _stage_day_files(spark: SparkSession, store: Store, log_root: str,
-                     dates: Sequence[dt.date]) -> DataFrame:
+                     dates: Sequence[dt.date], pattern: str = DAILY_LOG_PATTERN) -> DataFrame:
     """Stage the log files named for ``dates`` (and only those) into ``staging_events``.
 
     The files are addressed with one brace glob, so only they are listed and
     read; dates without a file contribute nothing.
     """
     root = log_root.rstrip("/")
-    pattern = f"{root}/{{{','.join(dated_log_key(d) for d in dates)}}}"
+    files = f"{root}/{{{','.join(dated_log_key(d, pattern) for d in dates)}}}"
     try:
-        df = (spark.read.schema(schemas.EVENT_JSON).option("mode", "FAILFAST").json(pattern)
+        df = (spark.read.schema(schemas.EVENT_JSON).option("mode", "FAILFAST").json(files)
               .select(*schemas.EVENT_JSON.names,
                       file_date(relative_source(root)).alias("load_date")))
     except AnalysisException as exc:
@@ -260,15 +264,16 @@ def _stage_day_files(spark: SparkSession, store: Store, log_root: str,
 
 
 def run_daily(spark: SparkSession, song_root: str, log_root: str, store: Store,
-              load_date: dt.date, check: bool = True) -> DataFrame:
+              load_date: dt.date, check: bool = True,
+              pattern: str = DAILY_LOG_PATTERN) -> DataFrame:
     """Load one day's log file into the daily store, then require non-empty star tables.
 
-    Only the file named for ``load_date`` is staged (late rows it holds are
-    kept; rows of that day in other files are not).  Loading a date again
-    replaces its partitions, so counts do not change.
+    Only the file named for ``load_date`` by ``pattern`` under ``log_root`` is
+    staged (late rows it holds are kept; rows of that day in other files are
+    not).  Loading a date again replaces its partitions, so counts do not change.
     """
     store.prepare()
-    events = _stage_day_files(spark, store, log_root, [load_date])
+    events = _stage_day_files(spark, store, log_root, [load_date], pattern)
     store.append(stage_json_auto(spark, song_root), "staging_songs")
     songs_raw = store.read("staging_songs")
     load_days(store, events, songs_raw, [load_date])
@@ -288,7 +293,7 @@ def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
 
 def run_backfill(spark: SparkSession, song_root: str, log_root: str, store: Store,
                  first: dt.date, last: dt.date, dates_per_batch: int | None = None,
-                 force: bool = False) -> DataFrame:
+                 force: bool = False, pattern: str = DAILY_LOG_PATTERN) -> DataFrame:
     """Run the daily load for every date in ``first..last`` as one pass (or a few).
 
     The result equals running :func:`run_daily` for each date in ascending
@@ -312,7 +317,7 @@ def run_backfill(spark: SparkSession, song_root: str, log_root: str, store: Stor
     for i in range(0, len(pending), size):
         batch = pending[i:i + size]
         store.truncate("staging_events")
-        events = _stage_day_files(spark, store, log_root, batch)
+        events = _stage_day_files(spark, store, log_root, batch, pattern)
         load_days(store, events, songs_raw, batch)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         progress.append(spark.createDataFrame([(d, stamp) for d in batch],
