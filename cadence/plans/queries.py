@@ -169,6 +169,11 @@ def level_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.level_changes(_in(spark, root).activity_log)
 
 
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: sessions and the median and longest idle time between them."""
+    return reports.session_gaps(_in(spark, root).activity_log)
+
+
 def artist_reach_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Plays and distinct listeners per artist and subscription level."""
     return reports.artist_reach_by_level(_in(spark, root).activity_log)

@@ -102,6 +102,38 @@ def approx_session_length_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99
         F.col("_v").cast("double").alias("events_estimate"))
 
 
+def session_gaps(events: DataFrame, bucket_ms: int = 86_400_000,
+                 accuracy: int = 10_000) -> DataFrame:
+    """Per logged-in user: sessions, and the median and longest idle time between them.
+
+    Events are reduced to one row per (user, session) with its first and last
+    time.  A gap is the next session's first event minus this session's last
+    event, in seconds (negative when sessions overlap), ordering sessions by
+    (first time, session id).  The next session is found within (user, day)
+    chunks, and across chunk edges from each chunk's first session, so no task
+    holds all sessions of one user.  The median is a quantile sketch whose
+    estimate is an observed gap within ``1/accuracy`` of the median's rank.
+    """
+    sessions = (events.where(F.col("userId") != F.lit(""))
+                .groupBy(star.user_id().alias("user_id"), F.col("sessionId"))
+                .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+                .withColumn("_chunk", floor_div("_first", bucket_ms)))
+    within = Window.partitionBy("user_id", "_chunk").orderBy("_first", "sessionId")
+    linked = sessions.withColumn("_next", F.lead("_first").over(within))
+    heads = (sessions.groupBy("user_id", "_chunk")
+             .agg(F.min(F.struct("_first", "sessionId")).alias("_head")))
+    across = Window.partitionBy("user_id").orderBy("_chunk")
+    heads = heads.select("user_id", "_chunk",
+                         F.lead(F.col("_head._first")).over(across).alias("_next_chunk"))
+    gaps = linked.join(heads, ["user_id", "_chunk"]).withColumn(
+        "_gap", (F.coalesce(F.col("_next"), F.col("_next_chunk")) - F.col("_last"))
+        .cast("double") / F.lit(1000.0))
+    return gaps.groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.percentile_approx("_gap", 0.5, accuracy).alias("median_gap_seconds"),
+        F.max("_gap").alias("max_gap_seconds"))
+
+
 def artist_reach_by_level(events: DataFrame) -> DataFrame:
     """Per artist text and subscription level: plays and distinct logged-in listeners.
 

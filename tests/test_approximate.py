@@ -40,3 +40,35 @@ def test_session_length_quantiles_are_observed_values_of_the_right_rank(spark, d
         ranks = [i + 1 for i, v in enumerate(events) if v == row.events_estimate]
         assert ranks, row
         assert min(abs(r - target) for r in ranks) <= 0.01 * n, row
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_session_gaps_match_a_brute_force_model(spark, data_dir, folder):
+    from cadence.plans import reports
+    root = str(data_dir / folder)
+    rows = queries.Inputs(spark, root).activity_log.where("userId <> ''").select(
+        "userId", "sessionId", "ts").collect()
+    spans = defaultdict(lambda: [None, None])
+    for r in rows:
+        span = spans[(int(r.userId), r.sessionId)]
+        span[0] = r.ts if span[0] is None else min(span[0], r.ts)
+        span[1] = r.ts if span[1] is None else max(span[1], r.ts)
+    per_user = defaultdict(list)
+    for (user, session), (first, last) in spans.items():
+        per_user[user].append((first, session, last))
+    # Small chunks force many chunk edges.
+    got = {r.user_id: r for r in reports.session_gaps(
+        queries.Inputs(spark, root).activity_log, bucket_ms=3_600_000).collect()}
+    assert set(got) == set(per_user)
+    for user, items in per_user.items():
+        items.sort()
+        gaps = sorted((b[0] - a[2]) / 1000.0 for a, b in zip(items, items[1:]))
+        row = got[user]
+        assert row.sessions == len(items)
+        if not gaps:
+            assert row.median_gap_seconds is None and row.max_gap_seconds is None
+            continue
+        assert row.max_gap_seconds == gaps[-1]
+        target = math.ceil(0.5 * len(gaps))
+        ranks = [i + 1 for i, g in enumerate(gaps) if g == row.median_gap_seconds]
+        assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(gaps))
