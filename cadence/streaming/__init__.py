@@ -1,5 +1,6 @@
 """Structured Streaming loads of daily log files arriving in a watched folder."""
 
-from cadence.streaming.daily import (daily_activity, start_daily_activity, start_star_load)
+from cadence.streaming.daily import (compact_daily_activity, daily_activity, start_daily_activity,
+                                     start_star_load)
 
-__all__ = ["daily_activity", "start_daily_activity", "start_star_load"]
+__all__ = ["compact_daily_activity", "daily_activity", "start_daily_activity", "start_star_load"]

@@ -105,3 +105,26 @@ def test_backfill_equals_days_in_order_and_stream_equals_backfill(spark, tmp_roo
         start_star_load(spark, watch, songs, streamed, checkpoint).awaitTermination()
     assert bag(jobs.star_counts_by_date(streamed, first, last)) == result
     assert bag(streamed.read("songplays")) == bag(one_pass.read("songplays"))
+
+
+def test_activity_stream_compaction_keeps_results(spark, tmp_root):
+    from cadence.streaming import compact_daily_activity, daily_activity, start_daily_activity
+    _, logs = setup(tmp_root)
+    watch, partials = f"{tmp_root}/watch", f"{tmp_root}/partials"
+    checkpoint = f"{tmp_root}/checkpoint"
+    files = sorted(
+        os.path.join(folder, n) for folder, _, names in os.walk(f"{logs}/log_data") for n in names)
+    snapshot = None
+    for i, wave in enumerate((files[:1], files[1:2], files[2:])):
+        for path in wave:
+            target = os.path.join(watch, os.path.relpath(path, logs))
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            shutil.copyfile(path, target)
+        start_daily_activity(spark, watch, partials, checkpoint).awaitTermination()
+        if i < 2:
+            snapshot = compact_daily_activity(spark, partials, snapshot or f"{tmp_root}/none",
+                                              f"{tmp_root}/snapshot-{i}")
+    full = bag(daily_activity(spark, partials))
+    assert bag(daily_activity(spark, partials, snapshot)) == full
+    assert set(full) == {(dt.date(2018, 11, 1), 3, 3), (dt.date(2018, 11, 2), 1, 1),
+                         (dt.date(2018, 11, 3), 1, 1)}
