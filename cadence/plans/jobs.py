@@ -94,8 +94,13 @@ RELATIONAL_TABLES = {name: WAREHOUSE_TABLES[name] for name in STAR_NAMES}
 WIDTH_LIMITS = {"users": {"gender": 1, "level": 4}, "songplays": {"level": 4}}
 
 
-def star_constraints(store: Store) -> list[str]:
-    """Problems with keys, references and widths of a store's star tables (empty when clean)."""
+def star_constraints(store: Store, facts_from_id: int | None = None) -> list[str]:
+    """Problems with keys, references and widths of a store's star tables (empty when clean).
+
+    With ``facts_from_id`` only fact rows with ids from that value on (the rows
+    a load just appended) are checked for references and widths; dimension
+    keys are always checked in full.
+    """
     problems = []
     for table in ("users", "songs", "artists", "time"):
         key = schemas.STAR_TABLES[table][1]
@@ -103,6 +108,8 @@ def star_constraints(store: Store) -> list[str]:
         if bad:
             problems.append(f"{table}.{key} has null or repeated values, e.g. {bad[0]['key_value']}")
     facts = store.read("songplays")
+    if facts_from_id is not None:
+        facts = facts.where(F.col("songplay_id") >= F.lit(facts_from_id))
     refs = [("song_id", "songs"), ("artist_id", "artists"), ("user_id", "users"),
             ("start_time", "time")]
     for column, parent in refs:
@@ -111,7 +118,8 @@ def star_constraints(store: Store) -> list[str]:
         if n:
             problems.append(f"songplays.{column}: {n} rows without a parent in {parent}")
     for table, limits in WIDTH_LIMITS.items():
-        for row in count_too_long(store.read(table), limits, table).collect():
+        rows = facts if table == "songplays" else store.read(table)
+        for row in count_too_long(rows, limits, table).collect():
             if row["violations"]:
                 problems.append(f"{table}.{row['column']}: {row['violations']} values longer "
                                 f"than {row['max_length']}")
@@ -142,7 +150,7 @@ def run_relational(spark: SparkSession, song_root: str, log_root: str, store: St
     start = 1 if stored_max is None else stored_max + 1
     store.append(star.songplays_first_match(events, songs_raw, start), "songplays")
     if check:
-        problems = star_constraints(store)
+        problems = star_constraints(store, facts_from_id=start)
         if problems:
             raise QualityCheckError("; ".join(problems))
     return store.counts(STAR_NAMES)

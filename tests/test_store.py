@@ -68,3 +68,28 @@ def test_partition_replacement_touches_only_given_dates(spark, tmp_root):
     assert sorted(r.load_date for r in store.read("time").collect()) == [d1, d2]
     store.replace_partitions(spark.createDataFrame([], schema), "time", [d2])
     assert [r.load_date for r in store.read("time").collect()] == [d1]
+
+
+def test_star_constraints_report_seeded_problems(spark, tmp_root):
+    from cadence.plans.jobs import RELATIONAL_TABLES, star_constraints
+    store = new_store(spark, tmp_root, RELATIONAL_TABLES)
+    store.prepare()
+    t = dt.datetime(2018, 11, 1, 1)
+    store.append(spark.createDataFrame([(1, "Ann", "Lee", "F", "free"), (1, "Ann", "Lee", "F", "paid")],
+                                       store.tables["users"].schema), "users")
+    store.append(spark.createDataFrame([("SO1", "T", "AR1", 2000, 1.0)], store.tables["songs"].schema),
+                 "songs")
+    store.append(spark.createDataFrame([("AR1", "A", "", None, None)], store.tables["artists"].schema),
+                 "artists")
+    store.append(spark.createDataFrame([(t, 1, 1, 44, 11, 2018, 3)], store.tables["time"].schema),
+                 "time")
+    facts = [(1, t, 1, "free", "SO1", "AR1", 1, "x", "y"),
+             (2, t, 1, "premium", "SO9", None, 1, "x", "y")]
+    store.append(spark.createDataFrame(facts, store.tables["songplays"].schema), "songplays")
+    problems = " | ".join(star_constraints(store))
+    assert "users.user_id" in problems
+    assert "songplays.song_id: 1 rows" in problems
+    assert "songplays.level: 1 values" in problems
+    assert "artist_id" not in problems  # a null reference is not an orphan
+    only_old = " | ".join(star_constraints(store, facts_from_id=3))
+    assert "songplays" not in only_old and "users.user_id" in only_old
