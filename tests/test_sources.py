@@ -188,3 +188,17 @@ def test_source_file_survives_escaped_characters(spark, tmp_root):
     _write(f"{root}/song_data/a b/x%y+z.json", [json.dumps(SONG)])
     df = scan_json_schema(spark, root, schemas.SONG_JSON)
     assert [r.source_file for r in df.collect()] == ["song_data/a b/x%y+z.json"]
+
+
+def test_staging_through_nested_json_paths(spark, tmp_root):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+    _write(f"{tmp_root}/n/x.json", [json.dumps({"who": {"name": "Ann"}, "at": 1541105830796,
+                                                "score": "2.5"}),
+                                    json.dumps({"who": {}, "at": None, "score": ""})])
+    schema = StructType([StructField("name", StringType()), StructField("at", TimestampType()),
+                         StructField("score", DoubleType())])
+    df = stage_json_paths(spark, f"{tmp_root}/n", ["$.who.name", "$.at", "$.score"], schema,
+                          epoch_ms_columns=("at",))
+    rows = sorted((tuple(r) for r in df.collect()), key=lambda r: r[0] or "")
+    assert rows == [(None, None, None),
+                    ("Ann", dt.datetime(2018, 11, 1, 20, 57, 10, 796000), 2.5)]
