@@ -17,6 +17,7 @@ import datetime as dt
 from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,9 +133,17 @@ class Store:
         return self.read(table).count()
 
     def counts(self, names: Sequence[str] | None = None) -> DataFrame:
-        """One row per table: (table, row_count); counts run as one small job each."""
+        """One row per table: (table, row_count), counted together in one job.
+
+        The counts are computed when this is called, so the result reflects the
+        tables at that moment even if they change later.
+        """
         names = list(names or self.tables)
-        rows = [(n, self.count(n)) for n in names]
+        parts = [self.read(n).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+                 .select(F.lit(n).alias("table"), "row_count") for n in names]
+        rows = [tuple(r) for r in reduce(DataFrame.unionByName, parts).collect()]
+        order = {n: i for i, n in enumerate(names)}
+        rows.sort(key=lambda r: order[r[0]])
         return self.spark.createDataFrame(rows, "table string, row_count bigint")
 
     def columns(self, table: str) -> list[str]:
