@@ -224,14 +224,15 @@ def top_songs_by_plays(events: DataFrame, song_records: DataFrame, n: int = 10)
     """
     triples = (star.plays(events).groupBy("song", "artist", "length")
                .agg(F.count(F.lit(1)).alias("_n")))
-    lookup = first_match_lookup(star.song_artist_lookup(song_records),
+    catalogue = star.song_artist_lookup(song_records)
+    lookup = first_match_lookup(catalogue,
                                 ["title", "artist_name", "duration"], ["song_id"], ["song_id"])
     cond = ((F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name"))
             & (F.col("length") == F.col("duration")))
     counts = (triples.join(lookup, cond, "inner")
               .groupBy("song_id").agg(F.sum("_n").cast("long").alias("plays")))
     top = counts.orderBy(F.col("plays").desc(), F.col("song_id")).limit(n)
-    names = star.song_artist_lookup(song_records).select("song_id", "title", "artist_name")
+    names = catalogue.select("song_id", "title", "artist_name")
     ranked = top.join(names, "song_id", "left")
     rank = F.row_number().over(Window.orderBy(F.col("plays").desc(), F.col("song_id")))
     return ranked.select(rank.cast("int").alias("rank"), "song_id", "title", "artist_name", "plays")
