@@ -119,3 +119,23 @@ def test_broadcast_hint_needs_both_bounds(spark):
     assert hinted(bounded_broadcast(small, max_rows=10, max_bytes=1000))
     assert not hinted(bounded_broadcast(small, max_rows=1, max_bytes=1000))
     assert not hinted(bounded_broadcast(small, max_rows=10, max_bytes=20))
+
+
+def test_small_helpers(spark, tmp_path):
+    from cadence.operators import (add_partition_columns, filter_non_empty, lookup_by_key, preview,
+                                   project_rename, union_batches)
+    from cadence.sources import scan_recursive
+    df = spark.createDataFrame([(1, "a", 1_541_030_400_000), (2, "", 1_541_030_400_000),
+                                (3, None, 0)], "k int, v string, ts long")
+    assert project_rename(df, {"k": "key"}).columns == ["key"]
+    assert [r.k for r in filter_non_empty(df, "v").collect()] == [1]
+    assert [r.k for r in lookup_by_key(df, k=2, v="").collect()] == [2]
+    parts = add_partition_columns(df).select("year", "month").collect()
+    assert [(r.year, r.month) for r in parts] == [(2018, 11), (2018, 11), (1970, 1)]
+    assert union_batches(df, df).count() == 6
+    assert [r.k for r in preview(df, 2, [F.col("k").desc()]).collect()] == [3, 2]
+    nested = tmp_path / "a" / "b"
+    nested.mkdir(parents=True)
+    (nested / "x.json").write_text('{"k": 1}\n')
+    (tmp_path / "a" / "skip.txt").write_text('{"k": 2}\n')
+    assert [r.k for r in scan_recursive(spark, str(tmp_path), schema="k int").collect()] == [1]
