@@ -17,6 +17,8 @@ Sorting is spread by bucket; only sampled places and short surroundings are shuf
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,7 +74,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     texts = keyed.select("_text_key", F.col(text_col).alias("_text")).where(F.octet_length("_text") >= length)
 
     def sample(batches):
+        seen: Counter[int] = Counter()
         for batch in batches:
+            fresh = []  # two copies of a text tell as much as a thousand
+            for key in batch.column(0).to_pylist():
+                seen[key] += 1
+                fresh.append(seen[key] <= 2)
+            if len(seen) > 1_000_000:
+                seen.clear()
+            batch = batch.filter(pa.array(fresh))
             keys = batch.column(0).to_numpy()
             for first, data, offsets in text_groups(batch.column(1)):
                 if len(data) < length:
