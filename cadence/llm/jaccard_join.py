@@ -35,7 +35,7 @@ from cadence.operators.joins import bounded_broadcast
 
 SMALL_SET = 64
 SMALL_LOAD, LARGE_LOAD = 3, 4
-COMMON = 64  # a signature of more sets than this is skipped where a rarer one must exist
+COMMON = 16  # a signature of more sets than this is skipped where a rarer one must exist
 
 
 class Signatures:
@@ -107,14 +107,14 @@ def _histogram(features: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def _fold(counts: bytes, width: int) -> np.ndarray:
+    """A histogram with fewer buckets; as features spread evenly, none of them is near its limit of 255."""
+    return np.frombuffer(counts, np.uint8).reshape(-1, width).sum(0, dtype=np.int64)
+
+
 def _differ_at_least(a: bytes, b: bytes) -> int:
-    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
-    if len(x) != len(y):  # full buckets have lost counts, so fold only where there is none
-        if max(x.max(), y.max()) == 255:
-            return 0
-        size = min(len(x), len(y))
-        x, y = x.reshape(-1, size).sum(0), y.reshape(-1, size).sum(0)
-    return int(np.abs(x - y).sum())
+    width = min(len(a), len(b))
+    return int(np.abs(_fold(a, width) - _fold(b, width)).sum())
 
 
 def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -134,13 +134,10 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     def describe(batches):
         for batch in batches:
-            rows = [(_set_id(s), len(s), signatures.spare(s) if len(s) else 0, _histogram(s))
-                    for s in shingle_sets(batch.column(1), words)]
-            ids, sizes, spare, counts = zip(*rows) if rows else ([],) * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(spare, pa.int64()), pa.array(counts, pa.binary())],
-                names=["doc_id", "set_id", "size", "spare", "counts"])
+            found = [(_set_id(s), len(s), signatures.spare(s) if len(s) else 0, _histogram(s)) for s in shingle_sets(batch.column(1), words)]
+            ids, sizes, spare, counts = zip(*found) if found else ([],) * 4
+            yield rows(doc_id=batch.column(0), set_id=pa.array(ids, pa.int64()), size=pa.array(sizes, pa.int64()),
+                       spare=pa.array(spare, pa.int64()), counts=pa.array(counts, pa.binary()))
 
     def sign(batches):
         seen: set[int] = set()
@@ -154,8 +151,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                     keys.append(signatures.of(features))
                     owners.append(np.full(len(keys[-1]), own))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
-                                                  pa.array(np.concatenate(owners))], names=["signature", "set_id"])
+                yield rows(signature=np.concatenate(keys).view(np.int64), set_id=np.concatenate(owners))
 
     def shared(batches):
         """Rows of signatures that several sets have, with the group's size and one of its sets."""
@@ -164,47 +160,48 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             keys, owners = keys[new], owners[new]
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             sizes = np.diff(np.append(starts, len(keys)))
-            # another set of the group for each signature, so a group is tried against several
-            hub = owners[starts + (mix(keys[starts].view(np.uint64), 2) % np.minimum(sizes, 4).astype(np.uint64)).astype(np.int64)]
+            # one of the first sets, by signature: near copies share many signatures and so meet several
+            pick = mix(keys[starts].view(np.uint64), 2) % np.minimum(sizes, 4).astype(np.uint64)
+            hub = owners[starts + pick.astype(np.int64)]
             many = np.repeat(sizes, sizes) > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[many]) for x in (keys, owners, np.repeat(hub, sizes), np.repeat(sizes, sizes))],
-                names=["signature", "set_id", "hub", "sets"])
+            yield rows(signature=keys[many], set_id=owners[many], hub=np.repeat(hub, sizes)[many], sets=np.repeat(sizes, sizes)[many])
 
     def apart(batches):
-        """Pairs of a signature's sets from different components whose sizes allow a link."""
+        """Pairs of a signature's sets from different components that may be linked by size and histogram."""
         tried: set[tuple[int, int]] = set()
-        for (keys, owners, parts, sizes, needs, common), starts in key_groups(batches):
-            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-                if (parts[a:b] == parts[a]).all():
+        for (_, owners, parts, sizes, needs, common, counts), starts in key_groups(batches):
+            mixed = np.minimum.reduceat(parts, starts) != np.maximum.reduceat(parts, starts)
+            found = set()
+            for a, b in zip(starts[mixed].tolist(), np.append(starts[1:], len(parts))[mixed].tolist()):
+                asking = np.ones(b - a, bool) if not common[a] else needs[a:b]
+                if not asking.any():
                     continue
-                order = a + np.argsort(sizes[a:b], kind="stable")
-                found = []
-                for i, row in enumerate(order.tolist()):
-                    if common[row] and not needs[row]:
-                        continue
-                    least = np.searchsorted(sizes[order], -(-sizes[row] * percent // 100))
-                    other = order[least:i]
-                    other = other[parts[other] != parts[row]]
-                    found += [(min(x, owners[row]), max(x, owners[row])) for x in owners[other].tolist()]
-                new = set(found) - tried
-                if len(tried) < 1_000_000:
-                    tried |= new
-                if new:
-                    x, y = zip(*new)
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()), pa.array(y, pa.int64())], names=["a", "b"])
+                order = np.argsort(sizes[a:b], kind="stable")
+                own, part, size = owners[a:b][order], parts[a:b][order], sizes[a:b][order]
+                width = min(map(len, counts[a:b]))
+                table = np.stack([_fold(c, width) for c in counts[a:b][order]])
+                for i in np.flatnonzero(asking[order]).tolist():
+                    least = np.searchsorted(size, -(-size[i] * percent // 100))
+                    other = least + np.flatnonzero(part[least:i] != part[i])
+                    apart_by = np.abs(table[other] - table[i]).sum(1)
+                    other = other[apart_by <= signatures.most_differences(size[other] + size[i])]
+                    found.update((min(x, int(own[i])), max(x, int(own[i]))) for x in own[other].tolist())
+            found -= tried
+            if len(tried) < 1_000_000:
+                tried |= found
+            if found:
+                x, y = zip(*found)
+                yield rows(a=pa.array(x, pa.int64()), b=pa.array(y, pa.int64()))
 
     def may_link(batches):
         for batch in batches:
             a, b, m, n, x, y = (c.to_pylist() for c in batch.columns)
             keep = [_differ_at_least(p, q) <= signatures.most_differences(i + j) for i, j, p, q in zip(m, n, x, y)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield rows(a=batch.column(0), b=batch.column(1)).filter(pa.array(keep, pa.bool_()))
 
     def features(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())],
-                names=["id", "features"])
+            yield rows(id=batch.column(0), features=pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary()))
 
     def linked(batches):
         for batch in batches:
@@ -214,7 +211,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
                 both = len(np.intersect1d(p, q, assume_unique=True))
                 keep.append(100 * both >= percent * (len(p) + len(q) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield rows(a=batch.column(0), b=batch.column(1)).filter(pa.array(keep, pa.bool_()))
 
     described = stored(texts.mapInArrow(
         describe, f"doc_id {id_type}, set_id long, size long, spare long, counts binary"), spark, "sets")
@@ -252,9 +249,9 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     needs = (candidates.where(common).groupBy("set_id").agg(F.count("*").alias("skipped"))
              .join(sets, "set_id").where("skipped >= spare").select("set_id", F.lit(True).alias("needs")))
     rest = (candidates.join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
-            .join(sets.select("set_id", "size"), "set_id").join(needs, "set_id", "left")
+            .join(sets.select("set_id", "size", "counts"), "set_id").join(needs, "set_id", "left")
             .select("signature", "set_id", F.coalesce("component", "set_id").alias("component"), "size",
-                    F.coalesce("needs", F.lit(False)).alias("needs"), common.alias("common"))
+                    F.coalesce("needs", F.lit(False)).alias("needs"), common.alias("common"), "counts")
             .repartition("signature").sortWithinPartitions("signature")
             .mapInArrow(apart, "a long, b long").distinct())
     more = stored(confirmed(rest), spark, "more-links")
