@@ -2,7 +2,7 @@
 
 All joins here are equi-joins; null keys never match.  A dimension is
 broadcast only after its row count and byte size have been checked against
-bounds (the probe reads at most ``bound + 1`` rows, so it stops early).
+bounds; each task adds up its own rows, so only two numbers per task move.
 Beyond the bound the join stays a shuffle join, and adaptive execution may
 still turn it into a broadcast from measured sizes or split skewed partitions
 (hit songs take a visible share of all plays).
@@ -33,13 +33,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_RO
                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast when ``df`` provably has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The probe reads at most ``max_rows + 1`` rows, so checking a large frame
-    stops early.  ``max_rows=None`` or 0 switches the hint off.
+    ``df`` is counted where it lies, so give it stored or cheap.  ``max_rows=None``
+    or 0 switches the hint off.
     """
     if not max_rows:
         return df
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.sum(_row_bytes(df)).alias("bytes")).first()
+    probe = df.agg(F.count(F.lit(1)).alias("rows"),
+                   F.sum(_row_bytes(df)).alias("bytes")).first()
     if probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df

@@ -26,9 +26,9 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from cadence import schemas
 from cadence.functions import dated_log_key, file_date
-from cadence.operators import (QualityCheckError, check_not_empty, check_primary_key,
-                               count_orphans, count_too_long, dense_sequence, join_anti)
+from cadence.operators import QualityCheckError, check_not_empty, dense_sequence, join_anti
 from cadence.plans import serving, star
+from cadence.plans.quality import constraint_report
 from cadence.session import scratch_dir
 from cadence.sources import (Store, scan_csv_text, scan_json_schema, stage_json_auto,
                              stage_json_paths, write_clustered, write_csv_quoted, write_parquet,
@@ -90,40 +90,19 @@ def run_lake(spark: SparkSession, song_root: str, log_root: str, out_root: str,
 
 RELATIONAL_TABLES = {name: WAREHOUSE_TABLES[name] for name in STAR_NAMES}
 
-# Declared fixed widths of the relational users and songplays columns.
-WIDTH_LIMITS = {"users": {"gender": 1, "level": 4}, "songplays": {"level": 4}}
-
-
 def star_constraints(store: Store, facts_from_id: int | None = None) -> list[str]:
-    """Problems with keys, references and widths of a store's star tables (empty when clean).
+    """Broken keys, references, required columns and widths of a store's star tables (empty when clean).
 
-    With ``facts_from_id`` only fact rows with ids from that value on (the rows
-    a load just appended) are checked for references and widths; dimension
-    keys are always checked in full.
+    With ``facts_from_id`` only fact rows with ids from that value on (the rows a load just
+    appended) are checked; ids before it can't repeat among them.
     """
-    problems = []
-    for table in ("users", "songs", "artists", "time"):
-        key = schemas.STAR_TABLES[table][1]
-        bad = check_primary_key(store.read(table), key, table).limit(1).collect()
-        if bad:
-            problems.append(f"{table}.{key} has null or repeated values, e.g. {bad[0]['key_value']}")
-    facts = store.read("songplays")
+    tables = {name: store.read(name) for name in STAR_NAMES}
     if facts_from_id is not None:
-        facts = facts.where(F.col("songplay_id") >= F.lit(facts_from_id))
-    refs = [("song_id", "songs"), ("artist_id", "artists"), ("user_id", "users"),
-            ("start_time", "time")]
-    for column, parent in refs:
-        parent_key = schemas.STAR_TABLES[parent][1]
-        n = count_orphans(facts, column, store.read(parent), parent_key).first()[0]
-        if n:
-            problems.append(f"songplays.{column}: {n} rows without a parent in {parent}")
-    for table, limits in WIDTH_LIMITS.items():
-        rows = facts if table == "songplays" else store.read(table)
-        for row in count_too_long(rows, limits, table).collect():
-            if row["violations"]:
-                problems.append(f"{table}.{row['column']}: {row['violations']} values longer "
-                                f"than {row['max_length']}")
-    return problems
+        tables["songplays"] = tables["songplays"].where(F.col("songplay_id").isNull() | (F.col("songplay_id") >= F.lit(facts_from_id)))
+    broken = constraint_report(tables).where("violations > 0").collect()
+    unit = {"max_length": "values"}
+    return [f"{r['table']}.{r['column']}: {r['violations']} {unit.get(r['rule'], 'rows')} break its {r['rule']} constraint"
+            for r in broken]
 
 
 def run_relational(spark: SparkSession, song_root: str, log_root: str, store: Store,
@@ -133,7 +112,7 @@ def run_relational(spark: SparkSession, song_root: str, log_root: str, store: St
     Songs, artists and time are inserted only for keys not stored yet (first
     record per key); stored users keep names and gender and take the level of
     their last play; facts are appended with ids after the stored maximum.
-    With ``check`` the keys, references and widths are verified afterwards.
+    With ``check`` keys, references, required columns and widths are verified afterwards.
     """
     store.prepare()
     songs_raw = stage(read_song_files(spark, song_root), "rel-songs")
@@ -305,9 +284,10 @@ def run_backfill(spark: SparkSession, song_root: str, log_root: str, store: Stor
     """Run the daily load for every date in ``first..last`` as one pass (or a few).
 
     The result equals running :func:`run_daily` for each date in ascending
-    order.  Finished dates are recorded in a ``load_progress`` table, so a
-    stopped run resumes at the first unfinished date and a repeated run
-    changes nothing (``force`` reloads every date).  ``dates_per_batch`` splits
+    order.  Dates whose file was read are recorded in a ``load_progress`` table,
+    so a stopped run resumes at the first unfinished date, a file that arrives
+    late is loaded by the next run, and a repeated run changes nothing
+    (``force`` reloads every date).  ``dates_per_batch`` splits
     the range into consecutive batches, each one job, for finer resume points.
     """
     store.prepare()
@@ -327,8 +307,9 @@ def run_backfill(spark: SparkSession, song_root: str, log_root: str, store: Stor
         store.truncate("staging_events")
         events = _stage_day_files(spark, store, log_root, batch, pattern)
         load_days(store, events, songs_raw, batch)
+        read = [r[0] for r in events.select("load_date").distinct().collect()]
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        progress.append(spark.createDataFrame([(d, stamp) for d in batch],
+        progress.append(spark.createDataFrame([(d, stamp) for d in read],
                                               PROGRESS.schema), "load_progress")
     return star_counts_by_date(store, first, last)
 
@@ -351,7 +332,7 @@ def star_counts_by_date(store: Store, first: dt.date, last: dt.date) -> DataFram
 # serving
 
 SERVING_LAYOUT = {
-    # table: (builder, bucket column, sort columns)
+    # table: (builder, partition key, sort columns)
     "session_items": (serving.session_items_table, "sessionid", ["itemInSession"]),
     "user_session_items": (serving.user_session_items_table, "userid",
                            ["sessionid", "itemInSession"]),
@@ -360,10 +341,10 @@ SERVING_LAYOUT = {
 
 
 def run_serving(spark: SparkSession, csv_root: str, database: str, extract_path: str,
-                location: str | None = None, buckets: int = 16) -> DataFrame:
+                location: str | None = None) -> DataFrame:
     """Consolidate the CSV exports into a quoted extract and three keyed lookup tables.
 
-    Each keyed table is stored bucketed by its partition key and sorted by its
+    Each keyed table is stored grouped by its partition key and sorted by its
     clustering key.  A stored row whose key arrives again is replaced, so
     loading the same files twice leaves the tables unchanged.
     """
@@ -372,11 +353,11 @@ def run_serving(spark: SparkSession, csv_root: str, database: str, extract_path:
     text = stage(scan_csv_text(spark, csv_root), "serving-csv")
     write_csv_quoted(serving.play_extract(text), extract_path)
     rows = [("play_extract", spark.read.option("header", "true").csv(extract_path).count())]
-    for table, (build, bucket, sort) in SERVING_LAYOUT.items():
+    for table, (build, key, sort) in SERVING_LAYOUT.items():
         name = f"`{database}`.`{table}`"
         stored = spark.table(name) if spark.catalog.tableExists(f"{database}.{table}") else None
         merged = stage(build(text, stored), f"serving-{table}")
-        write_clustered(merged, name, bucket, buckets, sort)
+        write_clustered(merged, name, key, sort)
         rows.append((table, spark.table(name).count()))
     return _counts(spark, rows)
 

@@ -210,6 +210,17 @@ def song_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return reports.song_file_audit(_in(spark, root).song_records)
 
 
+def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of play, how much of the catalogue was played at least once."""
+    i = _in(spark, root)
+    plays = star.songplays_first_match(i.activity_log, i.song_records)
+    total = star.songs_first_per_id(i.song_records).agg(F.count(F.lit(1)).alias("catalogue_songs"))
+    months = plays.groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month")).agg(
+        F.count_distinct("song_id").alias("songs_played"))
+    return months.join(total).select("year", "month", "songs_played", "catalogue_songs",
+                                     F.try_divide("songs_played", "catalogue_songs").alias("share"))
+
+
 # ---------------------------------------------------------------------------
 # Quality
 
@@ -225,20 +236,17 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Orphan references of the resolved and the literal daily fact tables.
 
     Both facts have the same rows (the three-key left join) and differ only in
-    what their id columns hold, so the join runs once.  Each row's six
-    references are unpivoted to (fact, ref, value), reduced to distinct values
-    with row counts, and anti-joined once against all parent keys.  Ids are
+    what their song and artist columns hold, so the join runs once.  Each row's
+    six different references are unpivoted, reduced to distinct values with row
+    counts, and anti-joined once against all parent keys.  Ids are
     not needed: they do not change which references have parents.
     """
     i = _in(spark, root)
     events, songs = i.activity_log, i.song_records
     rows = star.three_key_rows(events, songs, carry=("song", "artist"))
     refs = [("resolved", "song_id", F.col("song_id")), ("resolved", "artist_id", F.col("artist_id")),
-            ("resolved", "user_id", F.col("user_id")),
-            ("resolved", "start_time", F.col("start_time")),
-            ("literal", "song_id", F.col("song")), ("literal", "artist_id", F.col("artist")),
-            ("literal", "user_id", F.col("user_id")),
-            ("literal", "start_time", F.col("start_time"))]
+            ("both", "user_id", F.col("user_id")), ("both", "start_time", F.col("start_time")),
+            ("literal", "song_id", F.col("song")), ("literal", "artist_id", F.col("artist"))]
     long = rows.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("fact"), F.lit(r).alias("ref"), c.cast("string").alias("value"))
         for f, r, c in refs])).alias("_r")).select("_r.*")
@@ -257,16 +265,17 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
         parents = part if parents is None else parents.unionByName(part)
     orphans = (values.join(parents.distinct(), ["ref", "value"], "left_anti")
                .groupBy("fact", "ref").agg(F.sum("_rows").alias("_orphans")))
-    combos = spark.createDataFrame([(f, r) for f, r, _ in refs], "fact string, ref string")
-    return combos.join(orphans, ["fact", "ref"], "left").select(
+    combos = spark.createDataFrame([(f, r, part) for part, r, _ in refs for f in ("resolved", "literal")
+                                    if part in (f, "both")], "fact string, ref string, part string")
+    return combos.join(orphans.withColumnRenamed("fact", "part"), ["part", "ref"], "left").select(
         "fact", "ref", F.coalesce(F.col("_orphans"), F.lit(0)).cast("long").alias("orphans"))
 
 
 def not_null_check(spark: SparkSession, root: str) -> DataFrame:
-    """Nulls per column of the daily fact table, in one pass."""
+    """Nulls per column of the daily fact table, in one pass; ids needn't be in order for that."""
     i = _in(spark, root)
-    return count_nulls(star.songplays_three_key_left(i.activity_log, i.song_records),
-                       star.FACT_COLUMNS)
+    rows = star.three_key_rows(i.activity_log, i.song_records)
+    return count_nulls(rows.withColumn("songplay_id", F.monotonically_increasing_id()), star.FACT_COLUMNS)
 
 
 def max_length_check(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ collapsed before they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
@@ -99,3 +99,19 @@ def user_session_playlist(table: DataFrame, user_id: int, session_id: int) -> Da
 def song_listeners(table: DataFrame, song: str) -> DataFrame:
     """Names of every user who played ``song`` (exact text), once per user id."""
     return lookup_by_key(table, song=song).select("firstName", "lastName")
+
+
+def stored_lookups(spark: SparkSession, database: str, session_id: int, item: int, user_id: int,
+                   user_session: int, song: str) -> DataFrame:
+    """Answer the three lookups from a database that the serving load has filled, in one table."""
+    names = F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name")
+    none = {c: F.lit(None).cast(t).alias(c) for c, t in (
+        ("item", "int"), ("artist", "string"), ("song", "string"), ("song_length", "float"),
+        ("first_name", "string"), ("last_name", "string"))}
+    item_row = session_item(spark.table(f"`{database}`.`session_items`"), session_id, item).select(
+        F.lit("session_item").alias("lookup"), none["item"], "artist", "song", "song_length", none["first_name"], none["last_name"])
+    playlist = user_session_playlist(spark.table(f"`{database}`.`user_session_items`"), user_id, user_session).select(
+        F.lit("user_session").alias("lookup"), F.col("itemInSession").alias("item"), "artist", "song", none["song_length"], *names)
+    listeners = song_listeners(spark.table(f"`{database}`.`song_listeners`"), song).select(
+        F.lit("song_listeners").alias("lookup"), none["item"], none["artist"], none["song"], none["song_length"], *names)
+    return item_row.unionByName(playlist).unionByName(listeners)

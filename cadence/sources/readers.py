@@ -195,10 +195,14 @@ def stage_json_paths(spark: SparkSession, root: str, json_paths: Sequence[str] =
     named in ``epoch_ms_columns`` are read as epoch milliseconds into
     timestamps.  When every path is a top-level key the line is parsed once
     (``json_tuple``); otherwise each path is evaluated with ``get_json_object``.
+    A line that is no JSON is an error.
     """
     if len(json_paths) != len(schema.fields):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(schema.fields)} staging columns")
     lines = _reader(spark, recursive, glob).text(root).where(F.length("value") > 0)
+    malformed = F.raise_error(F.concat(F.lit("malformed JSON line: "), F.substring("value", 1, 200)))
+    lines = lines.select(F.when(F.try_parse_json("value").isNotNull(), F.col("value"))
+                         .otherwise(malformed.cast("string")).alias("value"))
     names = [f.name for f in schema.fields]
     simple = [_SIMPLE_PATH.match(p) for p in json_paths]
     raw_names = [f"_c{i}" for i in range(len(names))]

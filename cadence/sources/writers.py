@@ -1,4 +1,4 @@
-"""Writers: Parquet folders, quoted CSV, JDBC, bucketed catalog tables.
+"""Writers: Parquet folders, quoted CSV, JDBC, tables grouped by a key.
 
 Writes are plain DataFrame writes, so every task writes its own files in
 parallel.  Partitioned writes first rebalance rows on the partition columns
@@ -9,6 +9,7 @@ per folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,10 +41,9 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
         spread = df.repartition(tasks, *[F.col(c) for c in by], salt)
     else:
         spread = df.hint("rebalance", *by)
-    writer = spread.write.mode(mode).partitionBy(*by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    # set on the write itself, so a session default can't keep partitions that are gone from df
+    (spread.write.mode(mode).partitionBy(*by)
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path))
     return path
 
 
@@ -75,17 +75,19 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     out.write.jdbc(url, table, mode=mode, properties=props)
 
 
-def write_clustered(df: DataFrame, table: str, bucket_by: str, buckets: int,
-                    sort_by: Sequence[str], mode: str = "overwrite") -> str:
-    """Store ``df`` as a catalog table bucketed by one key and sorted within buckets.
+def write_clustered(df: DataFrame, table: str, key: str, sort_by: Sequence[str],
+                    files: int | None = None) -> str:
+    """Store ``df`` grouped by ``key`` and sorted by ``sort_by`` within it, under the name ``table``.
 
-    Rows are sorted by the bucket key first and then by ``sort_by``, so a
-    key's rows are contiguous and in clustering order.  A lookup on the key
-    then skips row groups by their min/max statistics, and reads a single
-    bucket when the session plans bucketed scans for filters
-    (``spark.sql.sources.bucketing.autoBucketedScan.enabled=false``).
+    Rows are range-partitioned by key and sort order, so a key's rows lie in one file or, for a
+    hot key, in neighbouring ones, however many tasks write.  A lookup on the key skips the other
+    files and row groups by their min/max statistics.  ``table`` is a view: each call writes a new
+    stored table and then points the view at it, so a failed write leaves the earlier rows in
+    place.  Earlier stored tables (``<table>_<id>``) stay until someone drops them.
     """
-    order = [bucket_by, *[c for c in sort_by if c != bucket_by]]
-    (df.write.mode(mode).format("parquet")
-     .bucketBy(buckets, bucket_by).sortBy(*order).saveAsTable(table))
+    order = [key, *[c for c in sort_by if c != key]]
+    spread = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    stored = f"{table.removesuffix('`')}_{uuid.uuid4().hex[:12]}{'`' if table.endswith('`') else ''}"
+    spread.sortWithinPartitions(*order).write.format("parquet").saveAsTable(stored)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {stored}")
     return table

@@ -147,10 +147,10 @@ def test_dense_fact_ids_follow_event_order(spark):
 # time
 
 def test_millisecond_and_second_time_dimensions(spark):
-    ev = events_df(spark, [dict(ts=1541105830796), dict(ts=1541105830001)])
+    ev = events_df(spark, [dict(ts=1541200000796), dict(ts=1541200000001)])
     ms = star.time_sunday_weekday(ev).collect()
-    assert sorted(r.start_time for r in ms) == [dt.datetime(2018, 11, 1, 20, 57, 10, 1000),
-                                                 dt.datetime(2018, 11, 1, 20, 57, 10, 796000)]
+    assert sorted(r.start_time for r in ms) == [dt.datetime(2018, 11, 2, 23, 6, 40, 1000),
+                                                 dt.datetime(2018, 11, 2, 23, 6, 40, 796000)]
     assert len(star.time_whole_seconds(ev).collect()) == 1
 
 

@@ -128,3 +128,72 @@ def test_activity_stream_compaction_keeps_results(spark, tmp_root):
     assert bag(daily_activity(spark, partials, snapshot)) == full
     assert set(full) == {(dt.date(2018, 11, 1), 3, 3), (dt.date(2018, 11, 2), 1, 1),
                          (dt.date(2018, 11, 3), 1, 1)}
+
+
+def _deliver(logs: str, watch: str, path: str, age_days: int = 0) -> None:
+    target = os.path.join(watch, os.path.relpath(path, logs))
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    shutil.copyfile(path, target)
+    if age_days:
+        then = os.path.getmtime(target) - age_days * 86400
+        os.utime(target, (then, then))
+
+
+def _log_files(logs: str) -> list[str]:
+    return sorted(os.path.join(folder, n) for folder, _, names in os.walk(f"{logs}/log_data") for n in names)
+
+
+def test_stream_loads_files_with_old_modification_times(spark, tmp_root):
+    from cadence.streaming import daily_activity, start_daily_activity
+    _, logs = setup(tmp_root)
+    watch, partials, checkpoint = (f"{tmp_root}/{n}" for n in ("watch", "partials", "checkpoint"))
+    files = _log_files(logs)
+    _deliver(logs, watch, files[0])
+    start_daily_activity(spark, watch, partials, checkpoint).awaitTermination()
+    for path in files[1:]:
+        _deliver(logs, watch, path, age_days=30)
+    start_daily_activity(spark, watch, partials, checkpoint).awaitTermination()
+    assert bag(daily_activity(spark, partials)) == {(dt.date(2018, 11, 1), 3, 3): 1, (dt.date(2018, 11, 2), 1, 1): 1,
+                                                    (dt.date(2018, 11, 3), 1, 1): 1}
+
+
+def test_star_stream_rejects_files_without_a_date(spark, tmp_root):
+    import pytest
+    songs, logs = setup(tmp_root)
+    os.makedirs(f"{tmp_root}/watch")
+    shutil.copyfile(_log_files(logs)[0], f"{tmp_root}/watch/events.json")
+    with pytest.raises(Exception, match="no date in the name"):
+        start_star_load(spark, f"{tmp_root}/watch", songs, store_for(spark, tmp_root), f"{tmp_root}/cp").awaitTermination()
+
+
+def test_backfill_loads_a_file_that_arrives_later(spark, tmp_root):
+    songs, logs = setup(tmp_root)
+    first, last = dt.date(2018, 11, 1), dt.date(2018, 11, 4)
+    whole = bag(jobs.run_backfill(spark, songs, logs, store_for(spark, tmp_root), first, last))
+    arriving, store, files = f"{tmp_root}/arriving", store_for(spark, tmp_root), _log_files(logs)
+    for path in files[:-1]:
+        _deliver(logs, arriving, path)
+    assert bag(jobs.run_backfill(spark, songs, arriving, store, first, last)) != whole
+    _deliver(logs, arriving, files[-1])
+    for _ in range(2):
+        assert bag(jobs.run_backfill(spark, songs, arriving, store, first, last)) == whole
+
+
+def test_compaction_leaves_out_a_batch_that_lands_meanwhile(spark, tmp_root, monkeypatch):
+    from cadence.streaming import compact_daily_activity, daily, daily_activity
+    partials = f"{tmp_root}/partials"
+
+    def land(batch: int) -> None:
+        spark.sql(f"SELECT DATE'2026-12-10' day, '1' userId, 1L plays, {batch}L batch_id").write.mode("append").partitionBy("batch_id").parquet(partials)
+
+    land(0)
+    read = daily._per_user
+
+    def read_after_landing(*args):
+        land(1)
+        return read(*args)
+
+    monkeypatch.setattr(daily, "_per_user", read_after_landing)
+    snapshot = compact_daily_activity(spark, partials, f"{tmp_root}/none", f"{tmp_root}/snapshot")
+    monkeypatch.undo()
+    assert bag(daily_activity(spark, partials, snapshot)) == {(dt.date(2026, 12, 10), 2, 1): 1}

@@ -9,6 +9,7 @@ import datetime as dt
 import io
 import json
 import os
+from collections import Counter
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def _write(path: str, lines: list[str]) -> None:
         fh.write("".join(line + "\n" for line in lines))
 
 
-SONG = {"song_id": "SO1", "title": "Tëst, \"quoted\"", "duration": 152.92036, "year": 0,
+SONG = {"song_id": "SO1", "title": "Tëst, \"quoted\"", "duration": 187.5125, "year": 0,
         "num_songs": 1, "artist_id": "AR1", "artist_name": "Band", "artist_latitude": None,
         "artist_longitude": None, "artist_location": ""}
 
@@ -64,8 +65,8 @@ def test_staging_by_name_ignores_unknown_and_nulls_missing_keys(spark, tmp_root)
 EVENT = {"artist": "Band", "auth": "Logged In", "firstName": "Ann", "gender": "F",
          "itemInSession": 0, "lastName": "Lee", "length": 100.5, "level": "free",
          "location": "Town, ST", "method": "PUT", "page": "NextSong", "registration": 1.5e12,
-         "sessionId": 3, "song": "Tune", "status": 200, "ts": 1541105830796,
-         "userAgent": "\"Agent\"", "userId": "39"}
+         "sessionId": 3, "song": "Tune", "status": 200, "ts": 1541200000123,
+         "userAgent": "\"Agent\"", "userId": "12"}
 
 
 def test_staging_by_json_paths(spark, tmp_root):
@@ -73,13 +74,13 @@ def test_staging_by_json_paths(spark, tmp_root):
            [json.dumps(EVENT), json.dumps(dict(EVENT, userId="", firstName=None))])
     rows = sorted(stage_json_paths(spark, tmp_root).collect(), key=lambda r: r.userid or 0)
     assert rows[0].userid is None and rows[0].firstname is None
-    assert rows[1].userid == 39.0
-    assert rows[1].ts == dt.datetime(2018, 11, 1, 20, 57, 10, 796000)
+    assert rows[1].userid == 12.0
+    assert rows[1].ts == dt.datetime(2018, 11, 2, 23, 6, 40, 123000)
 
 
 def test_stage_one_dated_file(spark, tmp_root):
     _write(f"{tmp_root}/log_data/2018/11/2018-11-02-events.json",
-           [json.dumps(dict(EVENT, ts=1541105830796))])  # a late row from the day before
+           [json.dumps(dict(EVENT, ts=1541110000123))])  # a late row from the day before
     _write(f"{tmp_root}/log_data/2018/11/2018-11-01-events.json", [json.dumps(EVENT)] * 3)
     staged = stage_dated(spark, tmp_root, dt.date(2018, 11, 2)).collect()
     assert len(staged) == 1 and staged[0].load_date == dt.date(2018, 11, 2)
@@ -166,21 +167,58 @@ def test_multi_line_records(spark, tmp_root):
     assert [tuple(r) for r in back.collect()] == [("line one\nline two", "2")]
 
 
-def test_clustered_table_lookups_read_one_bucket(spark, data_dir):
+def test_clustered_table_keeps_a_users_rows_in_neighbouring_files(spark, data_dir):
     import uuid
+    from cadence.plans import serving
     from cadence.plans.exports import user_session_clustered_write
+    from cadence.plans.inputs import Inputs
     db = f"t_{uuid.uuid4().hex[:8]}"
-    table = user_session_clustered_write(spark, str(data_dir / "sf0.001"), buckets=8, database=db)
-    one = table.where((F.col("userid") == 7) & (F.col("sessionid") == 1))
-    key = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
-    spark.conf.set(key, "false")
+    root = str(data_dir / "sf0.001")
+    table = user_session_clustered_write(spark, root, files=8, database=db)
+    expected = serving.user_session_items_table(Inputs(spark, root).activity_csv)
+    assert Counter(map(tuple, table.collect())) == Counter(map(tuple, expected.collect()))
+    files = [sorted(r.files) for r in table.select("userid", F.input_file_name().alias("file")).groupBy("userid").agg(
+        F.collect_set("file").alias("files")).collect()]
+    order = sorted({f for own in files for f in own})
+    assert len(order) == 8
+    assert sum(map(len, files)) <= len(files) + len(order) - 1  # only neighbours share a user
+    assert all(order.index(own[-1]) - order.index(own[0]) == len(own) - 1 for own in files)
+    assert "EqualTo(userid,7)" in plan_text(table.where(F.col("userid") == 7))
+
+
+def test_failed_clustered_write_keeps_earlier_rows(spark, tmp_root):
+    import uuid
+    import pytest
+    from cadence.sources import write_clustered
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_root}/{db}'")
+    write_clustered(spark.range(3).toDF("k"), f"`{db}`.`kept`", "k", [])
+    broken = spark.range(3).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("broken")).cast("long")).alias("k"))
+    with pytest.raises(Exception, match="broken"):
+        write_clustered(broken, f"`{db}`.`kept`", "k", [])
+    assert spark.table(f"{db}.kept").count() == 3
+
+
+def test_partitioned_overwrite_drops_partitions_that_are_gone(spark, tmp_root):
+    from cadence.sources import write_partitioned
+    key = "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(key, "dynamic")
     try:
-        plan = plan_text(spark.table(f"{db}.user_session_items")
-                         .where((F.col("userid") == 7) & (F.col("sessionid") == 1)))
+        for n in (2, 1):
+            write_partitioned(spark.range(n).selectExpr("id", "id as part"), f"{tmp_root}/p", ["part"])
     finally:
         spark.conf.unset(key)
-    assert "SelectedBucketsCount: 1 out of 8" in plan
-    assert "EqualTo(userid,7)" in plan_text(one)
+    assert spark.read.parquet(f"{tmp_root}/p").count() == 1
+
+
+def test_malformed_lines_fail_on_top_level_and_nested_paths(spark, tmp_root):
+    import pytest
+    from pyspark.sql.types import StringType, StructField, StructType
+    _write(f"{tmp_root}/bad/x.json", ['{"a": {"b": "1"}}', '{"a": {"b":'])  # cut off for the test
+    schema = StructType([StructField("v", StringType())])
+    for path in ("$.a", "$.a.b"):
+        with pytest.raises(Exception, match="malformed JSON line"):
+            stage_json_paths(spark, f"{tmp_root}/bad", [path], schema).collect()
 
 
 def test_source_file_survives_escaped_characters(spark, tmp_root):
@@ -192,7 +230,7 @@ def test_source_file_survives_escaped_characters(spark, tmp_root):
 
 def test_staging_through_nested_json_paths(spark, tmp_root):
     from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
-    _write(f"{tmp_root}/n/x.json", [json.dumps({"who": {"name": "Ann"}, "at": 1541105830796,
+    _write(f"{tmp_root}/n/x.json", [json.dumps({"who": {"name": "Ann"}, "at": 1541200000123,
                                                 "score": "2.5"}),
                                     json.dumps({"who": {}, "at": None, "score": ""})])
     schema = StructType([StructField("name", StringType()), StructField("at", TimestampType()),
@@ -201,4 +239,4 @@ def test_staging_through_nested_json_paths(spark, tmp_root):
                           epoch_ms_columns=("at",))
     rows = sorted((tuple(r) for r in df.collect()), key=lambda r: r[0] or "")
     assert rows == [(None, None, None),
-                    ("Ann", dt.datetime(2018, 11, 1, 20, 57, 10, 796000), 2.5)]
+                    ("Ann", dt.datetime(2018, 11, 2, 23, 6, 40, 123000), 2.5)]

@@ -93,3 +93,16 @@ def test_star_constraints_report_seeded_problems(spark, tmp_root):
     assert "artist_id" not in problems  # a null reference is not an orphan
     only_old = " | ".join(star_constraints(store, facts_from_id=3))
     assert "songplays" not in only_old and "users.user_id" in only_old
+
+
+def test_star_constraints_report_ids_times_and_song_artists(spark, tmp_root):
+    from cadence.plans.jobs import RELATIONAL_TABLES, star_constraints
+    store = new_store(spark, tmp_root, RELATIONAL_TABLES)
+    store.prepare()
+    store.append(spark.createDataFrame([("SO1", "T", "AR9", 2000, 1.0)], store.tables["songs"].schema), "songs")
+    facts = [(1, None, None, "free", None, None, 1, "x", "y"), (1, None, None, "free", None, None, 1, "x", "y")]
+    store.append(spark.createDataFrame(facts, store.tables["songplays"].schema), "songplays")
+    problems = " | ".join(star_constraints(store))
+    for expected in ("songplays.songplay_id: 2 rows break its primary_key", "songplays.start_time: 2 rows break its not_null",
+                     "songs.artist_id: 1 rows break its foreign_key"):
+        assert expected in problems
