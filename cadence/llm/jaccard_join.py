@@ -101,15 +101,20 @@ def _set_id(features: np.ndarray) -> int:
 
 
 def _histogram(features: np.ndarray) -> bytes:
-    """Feature counts in about one bucket per eight features; sets differ at least as much."""
-    buckets = 1 << max(3, (len(features) // 8).bit_length())
+    """Feature counts in about a bucket per feature, two buckets a byte; sets differ at least as much.
+
+    Features spread evenly over the buckets, so the limit of 15 is never met.
+    """
+    buckets = 1 << max(4, len(features).bit_length())
     counts = np.bincount((mix(features, 5) >> np.uint64(8)).astype(np.int64) & (buckets - 1), minlength=buckets)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    counts = np.minimum(counts, 15).astype(np.uint8)
+    return (counts[::2] | counts[1::2] << 4).tobytes()
 
 
 def _fold(counts: bytes, width: int) -> np.ndarray:
-    """A histogram with fewer buckets; as features spread evenly, none of them is near its limit of 255."""
-    return np.frombuffer(counts, np.uint8).reshape(-1, width).sum(0, dtype=np.int64)
+    """A histogram with only ``2 * width`` buckets."""
+    packed = np.frombuffer(counts, np.uint8).reshape(-1, width)
+    return np.concatenate([(packed & 15).sum(0, dtype=np.int16), (packed >> 4).sum(0, dtype=np.int16)])
 
 
 def _differ_at_least(a: bytes, b: bytes) -> int:
@@ -168,10 +173,10 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     def apart(batches):
         """Pairs of a signature's sets from different components that may be linked by size and histogram."""
-        tried: set[tuple[int, int]] = set()
+        tried = np.zeros(0, np.uint64)
         for (_, owners, parts, sizes, needs, common, counts), starts in key_groups(batches):
             mixed = np.minimum.reduceat(parts, starts) != np.maximum.reduceat(parts, starts)
-            found = set()
+            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for a, b in zip(starts[mixed].tolist(), np.append(starts[1:], len(parts))[mixed].tolist()):
                 asking = np.ones(b - a, bool) if not common[a] else needs[a:b]
                 if not asking.any():
@@ -183,15 +188,17 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 for i in np.flatnonzero(asking[order]).tolist():
                     least = np.searchsorted(size, -(-size[i] * percent // 100))
                     other = least + np.flatnonzero(part[least:i] != part[i])
-                    apart_by = np.abs(table[other] - table[i]).sum(1)
-                    other = other[apart_by <= signatures.most_differences(size[other] + size[i])]
-                    found.update((min(x, int(own[i])), max(x, int(own[i]))) for x in own[other].tolist())
-            found -= tried
-            if len(tried) < 1_000_000:
-                tried |= found
-            if found:
-                x, y = zip(*found)
-                yield rows(a=pa.array(x, pa.int64()), b=pa.array(y, pa.int64()))
+                    if len(other):
+                        apart_by = np.abs(table[other] - table[i]).sum(1)
+                        other = other[apart_by <= signatures.most_differences(size[other] + size[i])]
+                        left.append(np.minimum(own[other], own[i]))
+                        right.append(np.maximum(own[other], own[i]))
+            x, y = np.concatenate(left), np.concatenate(right)
+            pair, first = np.unique(mix(x.view(np.uint64)) + y.view(np.uint64), return_index=True)
+            new = ~np.isin(pair, tried)
+            if new.any():
+                tried = np.concatenate([tried, pair[new]]) if len(tried) < 2_000_000 else pair[new]
+                yield rows(a=x[first[new]], b=y[first[new]])
 
     def may_link(batches):
         for batch in batches:
@@ -248,7 +255,8 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     common = F.col("sets") > COMMON
     needs = (candidates.where(common).groupBy("set_id").agg(F.count("*").alias("skipped"))
              .join(sets, "set_id").where("skipped >= spare").select("set_id", F.lit(True).alias("needs")))
-    rest = (candidates.join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
+    # of a signature's two sets, one was already tried against the other
+    rest = (candidates.where("sets > 2").join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
             .join(sets.select("set_id", "size", "counts"), "set_id").join(needs, "set_id", "left")
             .select("signature", "set_id", F.coalesce("component", "set_id").alias("component"), "size",
                     F.coalesce("needs", F.lit(False)).alias("needs"), common.alias("common"), "counts")
