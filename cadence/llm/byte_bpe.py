@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -26,7 +26,6 @@ from cadence.llm.texthash import mix, prefix_sums, range_hash, text_groups
 # How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIRST_CHARACTER = 0x100  # byte b is written as the character FIRST_CHARACTER + b
-GROUP_BYTES = 4 << 20
 NORMAL, UNKNOWN, BPE = 1, 2, 2
 
 
@@ -83,15 +82,20 @@ class ByteBpe:
     """
 
     def __init__(self, tokens: tuple[bytes, ...], pattern: str = SPLIT_PATTERN):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = SentencePieceProcessor(model_proto=model_proto(list(tokens)))
+        self.tokens = tokens
         self.split = regex.compile(pattern).findall
         self.spelling = {b: FIRST_CHARACTER + b for b in range(256)}
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.begin = np.cumsum(self.sizes) - self.sizes
 
+    @cached_property
+    def model(self):
+        """The merging model; decoding does without it."""
+        from sentencepiece import SentencePieceProcessor
+
+        return SentencePieceProcessor(model_proto=model_proto(list(self.tokens)))
+
     def encode(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all stretches and their number in each; every match of the split pattern is merged by itself."""
         texts = b"\xff".join(stretches).decode("utf-8", "surrogateescape").split("\udcff")
@@ -106,7 +110,7 @@ class ByteBpe:
     def encode_column(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text of a column; none for a null."""
         values, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for _, data, offsets in text_groups(texts, GROUP_BYTES):
+        for _, data, offsets in text_groups(texts):
             starts = _cuts(data, offsets)
             ends = np.append(starts[1:], len(data))[:len(starts)]
             key = mix(range_hash(prefix_sums(data), starts, ends)) + (ends - starts).astype(np.uint64)

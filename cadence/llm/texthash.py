@@ -31,7 +31,7 @@ def powers(base: int, n: int) -> np.ndarray:
     known = _powers[base]
     while len(known) < n:
         known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
-    if len(known) <= 8 * GROUP_BYTES:
+    if len(known) <= 2 * GROUP_BYTES:
         _powers[base] = known
     return known[:n]
 
