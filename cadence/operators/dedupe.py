@@ -77,12 +77,15 @@ def upsert_columns(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
 
     Stored rows count as arriving before every incoming row, so a stored key
     keeps its non-updated columns and takes ``update`` from its last incoming
-    row (even when that value is null).  Returns the whole merged table.
+    row (even when that value is null).  Incoming rows with a null key are left
+    out.  Returns the whole merged table.
     """
     kept = [c for c in target.columns if c not in keys and c not in update]
-    first = first_per_key(incoming, keys, order_by, kept)
-    last = last_per_key(incoming, keys, order_by, list(update))
-    fresh = first.join(last, list(keys), "inner")
+    order = [o.alias(f"_o{i}") for i, o in enumerate(_cols(order_by))]
+    fresh = (incoming.dropna(subset=list(keys)).groupBy(*keys)
+             .agg(F.min(F.struct(*order, *kept)).alias("_first"), F.max(F.struct(*order, *update)).alias("_last"))
+             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in kept],
+                     *[F.col(f"_last.{c}").alias(c) for c in update]))
     stored = F.col("t._stored").isNotNull()
     has_new = F.col("n._new").isNotNull()
     out = []

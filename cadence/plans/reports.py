@@ -8,6 +8,9 @@ repeated lines is collapsed map-side before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -289,10 +292,15 @@ def song_match_rates(events: DataFrame, song_records: DataFrame) -> DataFrame:
 def table_preview(events: DataFrame, song_records: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the one-row-per-play fact table by songplay id.
 
-    Ids 1..n belong to the first ``n`` plays in event order, so only those are
-    selected (a top-n, not a full sort) and numbered.
+    Ids 1..n belong to the first ``n`` plays in event order.  Only plays that share
+    an event key with one of those are matched to the catalogue and numbered.
     """
-    rows = star.first_match_rows(events, song_records)
+    keys = ["ts", "sessionId", "itemInSession", "userId"]
+    # at most n rows
+    first_keys = F.broadcast(star.plays(events).select(*[F.col(c).alias(f"_{c}") for c in keys])
+                             .orderBy(*[f"_{c}" for c in keys]).limit(n))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+    rows = star.first_match_rows(events.join(first_keys, same, "left_semi"), song_records)
     order = [F.col(c) for c in star.FIRST_MATCH_ORDER]
     first = preview(rows, n, order)
     numbered = first.withColumn("songplay_id", F.row_number().over(Window.orderBy(*order)).cast("long"))
