@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Largest dimension that is broadcast to every task: a row bound and a byte bound.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -23,9 +23,12 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-              if isinstance(f.dataType, (StringType, BinaryType)) else F.lit(8)
-              for f in df.schema.fields]
+    def width(name: str, kind: DataType) -> Column:
+        if isinstance(kind, (ArrayType, MapType, StructType)):  # as long as its text, about
+            return F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
+        return F.coalesce(F.octet_length(name), F.lit(0)) if isinstance(kind, (StringType, BinaryType)) else F.lit(8)
+
+    widths = [width(f.name, f.dataType) for f in df.schema.fields]
     return reduce(lambda a, b: a + b, widths, F.lit(0))
 
 

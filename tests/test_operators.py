@@ -139,3 +139,10 @@ def test_small_helpers(spark, tmp_path):
     (nested / "x.json").write_text('{"k": 1}\n')
     (tmp_path / "a" / "skip.txt").write_text('{"k": 2}\n')
     assert [r.k for r in scan_recursive(spark, str(tmp_path), schema="k int").collect()] == [1]
+
+
+def test_broadcast_bound_counts_nested_values(spark):
+    from cadence.operators import bounded_broadcast
+    df = spark.range(1).select("id", F.array_repeat(F.struct(F.lit("name").alias("n")), 1000).alias("items"))
+    assert bounded_broadcast(df, max_bytes=4000) is df
+    assert bounded_broadcast(df, max_bytes=100_000) is not df
