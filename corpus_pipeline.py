@@ -27,9 +27,15 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    extra = jaccard_classes(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(bounded_broadcast(stored(extra, spark, "duplicates")), "doc_id", "left_anti").select(*DOCUMENT)
+    """Keep one row of each class of near duplicates: that with the smallest id, a null id last.
+
+    Ids may repeat or be null, so rows are told apart by a key of their own, stored with them.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = stored(docs.select(*DOCUMENT, key.alias("key")), spark, "keyed")
+    extra = jaccard_classes(keyed, id_col="key").where("key.row <> component_id.row").select("key.row")
+    extra = bounded_broadcast(stored(extra, spark, "duplicates"))
+    return keyed.join(extra, keyed["key.row"] == extra["row"], "left_anti").select(*DOCUMENT)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
