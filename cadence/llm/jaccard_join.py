@@ -133,7 +133,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     never names a class that has another id.  Other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signatures = Signatures(percent)
 
@@ -142,7 +142,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             found = [(_set_id(s), len(s), signatures.spare(s) if len(s) else 0, _histogram(s)) for s in shingle_sets(batch.column(1), words)]
             ids, sizes, spare, counts = zip(*found) if found else ([],) * 4
             yield rows(doc_id=batch.column(0), set_id=pa.array(ids, pa.int64()), size=pa.array(sizes, pa.int64()),
-                       spare=pa.array(spare, pa.int64()), counts=pa.array(counts, pa.binary()))
+                       spare=pa.array(spare, pa.int64()), counts=pa.array(counts, pa.binary()), text_key=batch.column(2))
 
     def sign(batches):
         seen: set[int] = set()
@@ -207,7 +207,13 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             yield rows(a=batch.column(0), b=batch.column(1)).filter(pa.array(keep, pa.bool_()))
 
     def features(batches):
+        seen: set[int] = set()
         for batch in batches:
+            fresh = []  # rows may repeat with their id
+            for own in batch.column(0).to_pylist():
+                fresh.append(own not in seen)
+                seen.add(own)
+            batch = batch.filter(pa.array(fresh, pa.bool_()))
             yield rows(id=batch.column(0), features=pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary()))
 
     def linked(batches):
@@ -221,10 +227,12 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             yield rows(a=batch.column(0), b=batch.column(1)).filter(pa.array(keep, pa.bool_()))
 
     described = stored(texts.mapInArrow(
-        describe, f"doc_id {id_type}, set_id long, size long, spare long, counts binary"), spark, "sets")
+        describe, f"doc_id {id_type}, set_id long, size long, spare long, counts binary, text_key long"), spark, "sets")
     sets = described.where("size > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("spare").alias("spare"),
-        F.first("counts").alias("counts"))
+        F.first("counts").alias("counts"),
+        # a text of the set: that of the smallest id, or any if no row has an id
+        F.coalesce(F.min_by("text_key", "doc_id"), F.min("text_key")).alias("text_key"))
     sets = stored(sets, spark, "distinct-sets")
 
     def side(name: str, *columns: str) -> DataFrame:
@@ -236,8 +244,10 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                        .select("a", "b", "a_size", "b_size", "a_counts", "b_counts")
                        .mapInArrow(may_link, "a long, b long"), spark, "close-pairs")
         wanted = (close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
-                  .join(sets, "set_id").select("set_id", "doc_id"))
-        whole = stored(texts.join(bounded_broadcast(wanted), texts["doc_id"].eqNullSafe(wanted["doc_id"]))
+                  .join(sets, "set_id").select("set_id", F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")))
+        # ids may be null or shared by several texts, so the text has to match too
+        same = (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("own_id"))
+        whole = stored(texts.join(bounded_broadcast(wanted), same)
                        .select("set_id", "text").mapInArrow(features, "id long, features binary")
                        .dropDuplicates(["id"]), spark, "features")
         return (close.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y")

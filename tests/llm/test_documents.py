@@ -70,6 +70,16 @@ def test_similar_texts_share_a_class(docs, texts):
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_texts_are_compared_whatever_their_ids(spark):
+    rng = random.Random(4)
+    rows, pairs = [], range(1, 13)
+    for i in pairs:  # a text with an id of its own, and a near copy whose id is null or that of others too
+        text = [f"w{rng.randrange(10 ** 6)}" for _ in range(100 + i)]
+        rows += [(i, " ".join(text)), (None if i % 2 else 99, " ".join([*text[:-1], "end"]))]
+    found = jaccard_classes(spark.createDataFrame(rows * 2, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.component_id, r.n_shingles) for r in found) == {(i, 96 + i): 4 for i in pairs}
+
+
 def test_repeated_bytes_are_cut_wherever_they_occur(docs, texts):
     length = 60
     data = [(t or "").encode() for t in texts]
