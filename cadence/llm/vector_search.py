@@ -21,10 +21,11 @@ PACK = 4096
 
 
 def _pack(batches):
-    """Blocks of vectors in column layout: ids and, dimension by dimension, the values."""
+    """Blocks of vectors in column layout: ids in order and, dimension by dimension, the values."""
     for batch in batches:
         for at in range(0, len(batch), PACK):
             part = batch.slice(at, PACK)
+            part = part.take(pa.array(np.argsort(part.column(0).to_numpy(), kind="stable")))
             vectors = part.column(1)
             width = int(np.max(vectors.value_lengths().to_numpy()))
             columns = np.zeros((width, len(part)), np.int64)
@@ -43,6 +44,11 @@ def _remaining(columns: np.ndarray) -> np.ndarray:
     return np.sqrt(np.concatenate([left[1:], np.zeros((1, columns.shape[1]))])) * (1 + 1e-9)
 
 
+def _items(ids: np.ndarray) -> np.ndarray:
+    """Where each item starts in sorted ids."""
+    return np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+
+
 def _best(query: np.ndarray, query_left: np.ndarray, columns: np.ndarray, left: np.ndarray, ids: np.ndarray,
           own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     alive = np.flatnonzero(ids != own)
@@ -52,11 +58,17 @@ def _best(query: np.ndarray, query_left: np.ndarray, columns: np.ndarray, left:
         scores = scores + query[at:at + DIMENSIONS] @ (block if len(alive) == block.shape[1] else block[:, alive])
         if len(alive) > k:
             slack = query_left[step] * left[step][alive] + 1e-6
-            floor = np.partition(scores - slack, len(alive) - k)[len(alive) - k]
-            keep = scores + slack >= floor
-            alive, scores = alive[keep], scores[keep]
-    order = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive[order]], scores[order]
+            least = np.maximum.reduceat(scores - slack, _items(ids[alive]))  # rows of one item count once
+            if len(least) > k:
+                floor = np.partition(least, len(least) - k)[len(least) - k]
+                keep = scores + slack >= floor
+                alive, scores = alive[keep], scores[keep]
+    if not len(alive):
+        return ids[alive], scores
+    first = _items(ids[alive])
+    found, scores = ids[alive[first]], np.maximum.reduceat(scores, first)
+    order = np.lexsort((found, -scores))[:k]
+    return found[order], scores[order]
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
@@ -67,7 +79,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     ``query_id``, ``rank`` (from 1), the candidate's id and ``score``; ties go to the smaller id, and
     all candidates are returned if there are fewer than ``k``.  Vectors that are null or hold a
     null, NaN or infinite component take no part, nor do null ids; a shorter vector counts as
-    filled up with zeros.  Rows with the same id are one item: they never match each other.
+    filled up with zeros.  Rows with the same id are one item: they never match each other, take one
+    rank, and score as their best row does.
     Queries meet all candidates block by block: the candidates stay where they are dealt, and the
     packed queries are sent to each of their ``parts``.
     """
@@ -100,6 +113,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
 
     pairs = queries.toDF("a", "b", "c", "part").join(candidates.toDF("d", "e", "f", "part"), "part").drop("part")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (pairs.mapInArrow(search, "query_id long, id long, score long").distinct()
+    return (pairs.mapInArrow(search, "query_id long, id long, score long")
+            .groupBy("query_id", "id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

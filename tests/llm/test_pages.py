@@ -62,6 +62,13 @@ def test_nearest_vectors_equal_a_full_scan(spark):
     assert top_inner_products(df.where("vec_id < 4"), F.col("vec_id") == 0).count() == 3
 
 
+def test_rows_of_one_item_take_one_rank(spark):
+    rows = [(0, [1.0] * 20), (0, [1.0] * 20), *[(1, [9.0] * 20)] * 12, (1, [2.0] * 20), *[(i, [1.0 / i] * 20) for i in range(2, 9)]]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    got = top_inner_products(df, F.col("vec_id") == 0, k=4, scale=840, parts=2).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in got] == [(1, 1, 20 * 9 * 840 ** 2), *[(i, i, 20 * 840 ** 2 // i) for i in (2, 3, 4)]]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, "a", 5, "add", '{"y": 2, "x": "$result:b"}'), (1, "b", 7, "add", '{"x": 1, "y": "2"}'), (1, "c", 8, "add", '{"x": 1, "z": 2}'),
              (1, "d", 9, "none", "[1"), (1, "e", 1, "add", '{"x": "$result:f", "y": 1}'), (1, "f", 1, "add", '{"x": "$result:e", "y": 1}'), (None, None, 1, None, None)]
