@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
 from urllib.parse import urlsplit
@@ -35,16 +34,38 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Elements and words in class, id and role that mark parts which aren't the article.
-ASIDE_TAGS = frozenset("aside button dialog footer form head menu nav object select svg template".split())
+ASIDE_TAGS = frozenset("aside button dialog footer head menu nav object select svg template".split())
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
     disqus footer gdpr login menu nav navbar navigation newsletter notice notices pagination popup promo related respond search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split())
 HEADER_WORDS = frozenset(("header", "masthead"))  # the head of a page, but not that of an article
+FRAMES = frozenset("html body main article".split())  # never aside by a word: it tells how the page is laid out
 
 
-def text_runs(html: str) -> Iterator[tuple[str, str, int]]:
+def _wrappers(runs: list[tuple[str, str, int, tuple[int, ...]]], heads: dict[str, set[tuple[int, ...]]]) -> tuple[int, ...]:
+    """Forms and elements with an aside word that hold the article, as a class like has-sidebar may stand around it.
+
+    ``heads`` has, for each tag that an article starts with, the marked elements around its places.
+    """
+    if () in heads["article"] or () in heads["main"]:
+        return ()
+    held: Counter[tuple[int, ...]] = Counter()
+    for _, text, role, around in runs:
+        held[around] += len(text) if role else 0
+    found = heads["h1"] | heads["main"]
+    if () not in heads["h1"]:  # else articles may be comments
+        found = found | heads["article"]
+    best = max(sorted(found), key=held.__getitem__, default=())
+    if held[best] > held[()]:
+        return best
+    return () if held[()] else max(sorted(x for x in heads["form"] if len(x) == 1), key=held.__getitem__, default=())
+
+
+def text_runs(html: str) -> list[tuple[str, str, int]]:
     """The blocks of a page with text: place in the markup, text, and 0 aside, 1 elsewhere, 2 in main, 3 in an article."""
-    stack: list[tuple[str, str, int]] = [("", "", 1)]
+    stack: list[tuple[str, str, int, tuple[int, ...]]] = [("", "", 1, ())]  # last: the forms and marked elements around
+    runs: list[tuple[str, str, int, tuple[int, ...]]] = []
+    heads: dict[str, set[tuple[int, ...]]] = {tag: set() for tag in ("h1", "main", "article", "form")}
     pieces: list[str] = []
     at = 0
     for token in _TOKENS.finditer(html):
@@ -61,7 +82,7 @@ def text_runs(html: str) -> Iterator[tuple[str, str, int]]:
             text = " ".join(unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                yield stack[-1][1], text, stack[-1][2]
+                runs.append((stack[-1][1], text, *stack[-1][2:]))
         if name[0] == "/":
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
@@ -74,22 +95,30 @@ def text_runs(html: str) -> Iterator[tuple[str, str, int]]:
                         del stack[depth:]
                     if depth >= len(stack) or stack[depth][0] in BLOCKS:
                         break
-            _, path, role = stack[-1]
+            _, path, role, around = stack[-1]
             marks = " ".join(_MARKS.findall(token[3])) if "=" in token[3] else ""
-            words = {w.lower() for w in _WORDS.findall(marks)} if marks else ()
-            if tag in ASIDE_TAGS or (words and not ASIDE_WORDS.isdisjoint(words)):
-                role = 0
-            elif role == 1 and (tag == "header" or words and not HEADER_WORDS.isdisjoint(words)):
+            if tag in ASIDE_TAGS or role == 1 and tag == "header":
                 role = 0
-            elif role and (tag == "article" or "articleBody" in marks):
-                role = 3
-            elif role == 1 and (tag == "main" or "main" in words):
-                role = 2
-            stack.append((tag, f"{path}/{tag}{'.' + marks if marks else ''}", role))
+            elif role and (marks or tag in heads):
+                words = {w.lower() for w in _WORDS.findall(marks)}
+                article, before = tag == "article" or "articleBody" in marks, role
+                if tag == "form" or not (ASIDE_WORDS.isdisjoint(words) and (role != 1 or HEADER_WORDS.isdisjoint(words))) and (
+                        role == 3 or not article and tag not in FRAMES):  # an article in an article may be a comment
+                    around = (*around, token.start())
+                elif article:
+                    role = 3
+                elif role == 1 and (tag == "main" or "main" in words):
+                    role = 2
+                head = "article" if article else "main" if role > before else tag
+                if before < 3 and head in heads:
+                    heads[head].add(around)
+            stack.append((tag, f"{path}/{tag}{'.' + marks if marks else ''}", role, around))
     pieces.append(html[at:])
     text = " ".join(unescape("".join(pieces)).split())
     if text:
-        yield stack[-1][1], text, stack[-1][2]
+        runs.append((stack[-1][1], text, *stack[-1][2:]))
+    wrappers = _wrappers(runs, heads) if any([run[3] for run in runs]) else ()
+    return [(path, text, role if not around or set(around).issubset(wrappers) else 0) for path, text, role, around in runs]
 
 
 def _host(url: str | None) -> str | None:
@@ -149,7 +178,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         for batch in batches:
             texts = []
             for html, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                runs, template = list(text_runs(html or "")), set(template or ())
+                runs, template = text_runs(html or ""), set(template or ())
                 role = max((r for _, _, r in runs), default=0)
                 texts.append("\n".join(text for path, text, r in runs if r == role and r and (
                     r == 3 or not template or _code(path, text) not in template)))

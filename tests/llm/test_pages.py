@@ -9,7 +9,7 @@ import json
 import numpy as np
 from pyspark.sql import functions as F
 
-from cadence.llm.html_text import extract_main_text
+from cadence.llm.html_text import extract_main_text, text_runs
 from cadence.llm.tool_calls import link_tool_calls
 from cadence.llm.vector_search import top_inner_products
 from cadence.llm.warc import all_captures, build_index, find_captures, read_payloads, write_archives
@@ -46,6 +46,23 @@ def test_template_menus_and_comments_are_left_out(spark):
     assert texts == {**{i: f"Text {i} & more\nSecond {i}" for i in range(4)}, 10: "Title\nOne two <b>", 11: "", 12: ""}
 
 
+def test_an_article_survives_the_marks_of_what_wraps_it():
+    def text(html):
+        return [t for _, t, role in text_runs(html) if role]
+
+    story = "<h1>Title</h1><p>A long story.</p>"
+    aside = "<div class=comments><p>Nice</p></div><div class='sidebar'><article>Card</article></div>"
+    for page in (f"<body class='single has-sidebar'><article>{story}</article>{aside}</body>",
+                 f"<body><div class=no-comments><article>{story}{aside}</article></div></body>",
+                 f"<article class='post ad-free'>{story}</article>{aside}", f"<form><div>{story}</div></form>",
+                 f"<form id=page><main>{story}</main>{aside}<form>Mail</form></form>",
+                 f"<div>{story}</div><div class=comments><article>{'A long comment. ' * 9}</article></div>",
+                 f"<div class=banner><h1>Site</h1></div><div>{story.replace('h1', 'h2')}</div>"):
+        assert text(page) == ["Title", "A long story."], page
+    assert text("<form><p>A story.</p></form>") == ["A story."]
+    assert text("<div class=menu>Home</div>") == []
+
+
 def test_nearest_vectors_equal_a_full_scan(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 40)).astype(np.float32)
