@@ -5,8 +5,9 @@ apart by their place in the page.  Tokens with the same occurrence vector over t
 form an equivalence class.  A text run in the class of the markup around it is there whenever
 that markup is, so it belongs to the template; classes nest as their markup does.  What is left
 are the slots that pages fill in, and the slots of the article make up the text.  Occurrence
-vectors are only compared, so a hash over pages and counts stands for each, added up by Spark
-without bringing a host's pages together.
+vectors are only compared, so a sum of hashes of pages and counts stands for each, added up by
+Spark without bringing a host's pages together.  Pages with the same text outside menus and the
+like are copies of one page, and tell nothing about a template.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from cadence.llm.batches import rows
 from cadence.operators.joins import bounded_broadcast
 
-LEAST_PAGES = 3  # of a host before text that they share counts as template
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|xmp)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?[a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
@@ -135,7 +135,7 @@ def _code(*parts: str) -> int:
 def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Template text of each host: ``host`` and ``template`` (codes of text runs at their place).
 
-    A host's list is no longer than one of its pages.
+    Text is template if at least three different pages share it.
     """
     def tokens(batches):
         for batch in batches:
@@ -143,18 +143,21 @@ def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
             for url, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 host = _host(url)
                 if host and html:
-                    page = f"{url}\0{len(html)}"
-                    runs = [(_code(path), _code(path, text)) for path, text, _ in text_runs(html)]
+                    runs = text_runs(html)
+                    page = str(_code(*[text for _, text, role in runs if role]))
+                    runs = [(_code(path), _code(path, text)) for path, text, _ in runs]
                     places = Counter(place for place, _ in runs)
-                    found += [(host, place, 0, _code(page, str(n))) for place, n in places.items()]
-                    found += [(host, place, run, _code(page, str(n))) for (place, run), n in Counter(runs).items()]
+                    found += [(host, place, 0, _code(page, str(n)) & 0xFFFFFFFF) for place, n in places.items()]
+                    found += [(host, place, run, _code(page, str(n)) & 0xFFFFFFFF) for (place, run), n in Counter(runs).items()]
             if found:
                 host, place, run, seen = zip(*found)
                 yield rows(host=pa.array(host), place=pa.array(place), run=pa.array(run), seen=pa.array(seen))
 
     vectors = (pages.select(url_col, html_col).mapInArrow(tokens, "host string, place long, run long, seen long")
-               .groupBy("host", "place", "run").agg(F.bit_xor("seen").alias("vector"), F.count("*").alias("pages"))
-               .where(F.col("pages") >= LEAST_PAGES))
+               .groupBy("host", "place", "run")
+               .agg(F.sum("seen").alias("vector"), F.count("*").alias("pages"), F.min("seen").alias("low"), F.max("seen").alias("high"))
+               # with one or two different hashes, the sum is that of the lowest and whole steps to the highest
+               .where("(vector - pages * low) % nullif(high - low, 0) <> 0"))
     classes = vectors.groupBy("host", "place", "vector", "pages").agg(F.collect_set("run").alias("runs"))
     return (classes.where(F.array_contains("runs", F.lit(0).cast("long")) & (F.size("runs") > 1))
             .groupBy("host").agg(F.flatten(F.collect_list("runs")).alias("template")))

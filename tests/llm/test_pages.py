@@ -63,6 +63,17 @@ def test_an_article_survives_the_marks_of_what_wraps_it():
     assert text("<div class=menu>Home</div>") == []
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    def page(i, menu):
+        return f"<body><ul class=menu><li>{menu}</ul><div id=post-{i}><h2>Title {i}</h2><p>Text {i}</div><div class=end>Imprint</div></body>"
+
+    pages = [(n, f"http://one.example/?from={n}", page(1, n)) for n in range(4)]  # one page with other menus
+    pages += [(10 + n, f"http://two.example/{n}", page(n % 3, n)) for n in range(9)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(df).collect()}
+    assert texts == {**{n: "Title 1\nText 1\nImprint" for n in range(4)}, **{10 + n: f"Title {n % 3}\nText {n % 3}" for n in range(9)}}
+
+
 def test_nearest_vectors_equal_a_full_scan(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 40)).astype(np.float32)
