@@ -62,7 +62,7 @@ def _wrappers(runs: list[tuple[str, str, int, tuple[int, ...]]], heads: dict[str
 
 
 def text_runs(html: str) -> list[tuple[str, str, int]]:
-    """The blocks of a page with text: place in the markup, text, and 0 aside, 1 elsewhere, 2 in main, 3 in an article."""
+    """The blocks of a page with text: place in the markup, text, and 0 aside, 1 elsewhere, 2 in main, 3 in an article, 4 in one in main."""
     stack: list[tuple[str, str, int, tuple[int, ...]]] = [("", "", 1, ())]  # last: the forms and marked elements around
     runs: list[tuple[str, str, int, tuple[int, ...]]] = []
     heads: dict[str, set[tuple[int, ...]]] = {tag: set() for tag in ("h1", "main", "article", "form")}
@@ -103,10 +103,10 @@ def text_runs(html: str) -> list[tuple[str, str, int]]:
                 words = {w.lower() for w in _WORDS.findall(marks)}
                 article, before = tag == "article" or "articleBody" in marks, role
                 if tag == "form" or not (ASIDE_WORDS.isdisjoint(words) and (role != 1 or HEADER_WORDS.isdisjoint(words))) and (
-                        role == 3 or not article and tag not in FRAMES):  # an article in an article may be a comment
+                        role >= 3 or not article and tag not in FRAMES):  # an article in an article may be a comment
                     around = (*around, token.start())
                 elif article:
-                    role = 3
+                    role = {1: 3, 2: 4}.get(role, role)
                 elif role == 1 and (tag == "main" or "main" in words):
                     role = 2
                 head = "article" if article else "main" if role > before else tag
@@ -163,11 +163,23 @@ def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
             .groupBy("host").agg(F.flatten(F.collect_list("runs")).alias("template")))
 
 
+def _region(runs: list[tuple[str, str, int]]) -> tuple[int, ...]:
+    """Roles of the part with most text: the articles, or main or the whole page with the articles in them."""
+    size = Counter()
+    for _, text, role in runs:
+        size[role] += len(text)
+    articles = size[3] + size[4]
+    if articles >= max(size[1], size[2]):
+        return 3, 4
+    return (2, 4) if size[2] >= size[1] else (1, 2, 3, 4)
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The article of every page: the id, ``url`` and ``text``, one block a line.
 
-    Slots in an article element count; without one those in the main element, else all that aren't
-    aside (menus, headers, footers, adverts, forms, comments and the like).  Text of the site's
+    The slots of that part count which holds most of their text: the article elements, the main
+    element or the page, all without what is aside (menus, headers, footers, adverts, forms,
+    comments and the like).  Text of the site's
     template is left out, except in an article, where pages may simply be copies.  Character
     references are decoded and white space in a block becomes one space.  Null and empty pages
     give '', as does a page without an article's text.  Other columns are ignored.
@@ -182,9 +194,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             texts = []
             for html, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 runs, template = text_runs(html or ""), set(template or ())
-                role = max((r for _, _, r in runs), default=0)
-                texts.append("\n".join(text for path, text, r in runs if r == role and r and (
-                    r == 3 or not template or _code(path, text) not in template)))
+                slots = [(path, text, role) for path, text, role in runs if role and (
+                    role >= 3 or not template or _code(path, text) not in template)]
+                region = _region(slots)
+                texts.append("\n".join(text for _, text, role in slots if role in region))
             yield rows(page_id=batch.column(0), url=batch.column(1), text=pa.array(texts, pa.string()))
 
     kind = pages.schema[id_col].dataType.simpleString()

@@ -74,6 +74,15 @@ def test_copies_of_a_page_are_no_template(spark):
     assert texts == {**{n: "Title 1\nText 1\nImprint" for n in range(4)}, **{10 + n: f"Title {n % 3}\nText {n % 3}" for n in range(9)}}
 
 
+def test_the_part_with_most_text_counts(spark):
+    story, card = "<p>A long story about something.</p><p>It goes on.</p>", "<article>Card</article>"
+    pages = [f"<main>{story}</main>{card}", f"<div>{story}</div><main>Short</main>", f"<main>Intro<article>{story}</article></main><div>Other</div>",
+             f"<main>{story}{card}</main>"]
+    df = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    text = "A long story about something.\nIt goes on."
+    assert {r.page_id: r.text for r in extract_main_text(df).collect()} == {0: text, 1: f"{text}\nShort", 2: text, 3: f"{text}\nCard"}
+
+
 def test_nearest_vectors_equal_a_full_scan(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 40)).astype(np.float32)
