@@ -180,7 +180,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     The slots of that part count which holds most of their text: the article elements, the main
     element or the page, all without what is aside (menus, headers, footers, adverts, forms,
     comments and the like).  Text of the site's
-    template is left out, except in an article, where pages may simply be copies.  Character
+    template is left out, in articles too.  Character
     references are decoded and white space in a block becomes one space.  Null and empty pages
     give '', as does a page without an article's text.  Other columns are ignored.
     """
@@ -195,7 +195,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             for html, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 runs, template = text_runs(html or ""), set(template or ())
                 slots = [(path, text, role) for path, text, role in runs if role and (
-                    role >= 3 or not template or _code(path, text) not in template)]
+                    not template or _code(path, text) not in template)]
                 region = _region(slots)
                 texts.append("\n".join(text for _, text, role in slots if role in region))
             yield rows(page_id=batch.column(0), url=batch.column(1), text=pa.array(texts, pa.string()))

@@ -83,6 +83,12 @@ def test_the_part_with_most_text_counts(spark):
     assert {r.page_id: r.text for r in extract_main_text(df).collect()} == {0: text, 1: f"{text}\nShort", 2: text, 3: f"{text}\nCard"}
 
 
+def test_notices_that_a_site_repeats_in_its_articles_are_left_out(spark):
+    pages = [(i, f"http://one.example/{i}", f"<article><h1>Title {i}</h1><p>Text {i}</p><div>All rights reserved</div></article>") for i in range(3)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(df).collect()} == {i: f"Title {i}\nText {i}" for i in range(3)}
+
+
 def test_nearest_vectors_equal_a_full_scan(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 40)).astype(np.float32)
