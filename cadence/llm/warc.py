@@ -4,8 +4,8 @@ Pages with equal payloads are stored once: the smallest page id is the response,
 revisits that refer to it.  Spark's text writer puts the records into archive files, with the
 record separator as its line separator, so archives can lie in any store that Spark writes to.
 The capture index is sorted by URL key (host reversed) and packed into compressed blocks; a
-sparse directory holds each block's first key.  A lookup searches the directory, then a block,
-and then reads a range of one archive.
+sparse directory holds each block's first key.  A lookup searches the directory, then a block.
+Payloads are cut out of archive files that a task loads whole.
 """
 
 from __future__ import annotations
