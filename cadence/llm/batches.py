@@ -30,3 +30,14 @@ def rows(**columns) -> pa.RecordBatch:
     """A record batch of the named columns (Arrow or numpy arrays)."""
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()],
                                       names=list(columns))
+
+
+def matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The rows of a list column without nulls as a matrix; shorter ones are filled up with zeros."""
+    lengths, flat = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    if len(flat) == len(vectors) * width:
+        return flat.reshape(-1, width)
+    out = np.zeros((len(vectors), width), flat.dtype)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    out[row, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = flat
+    return out

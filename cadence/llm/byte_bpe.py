@@ -68,7 +68,7 @@ def model_proto(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normaliser)
 
 
-def _take_runs(values: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def take_runs(values: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The runs ``values[begin:begin + size]``, one after another."""
     ends = np.cumsum(sizes)
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + sizes, sizes)]
@@ -120,7 +120,7 @@ class ByteBpe:
             if len(sample):
                 ids, sizes = self.encode([raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist())])
                 each = sizes[which]
-                values.append(_take_runs(ids, (np.cumsum(sizes) - sizes)[which], each))
+                values.append(take_runs(ids, (np.cumsum(sizes) - sizes)[which], each))
             total = np.concatenate([[0], np.cumsum(each)])
             counts.append(np.diff(total[np.searchsorted(starts, offsets)]))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(values)))
@@ -133,7 +133,7 @@ class ByteBpe:
             raise ValueError("an id is outside the vocabulary")
         for end in ends.tolist():
             own = tokens[done:end]
-            out.append(_take_runs(self.bytes, self.begin[own], self.sizes[own]).tobytes())
+            out.append(take_runs(self.bytes, self.begin[own], self.sizes[own]).tobytes())
             done = end
         return pa.array(out, pa.binary())
 

@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.byte_bpe import decode_tokens, encode_texts
+from cadence.llm.hard_negatives import mine_hard_negatives
 from cadence.llm.html_text import extract_main_text
 from cadence.llm.jaccard_join import jaccard_classes
 from cadence.llm.mixing import mix_to_weights
+from cadence.llm.packing import pack_examples
 from cadence.llm.quality_rules import apply_quality_rules
 from cadence.llm.repeated_spans import remove_repeats
 from cadence.llm.sharding import shuffle_into_shards
 from cadence.llm.vector_search import top_inner_products
 from cadence.llm.warc import all_captures, build_index, read_payloads, write_archives
+from cadence.llm.whitening import whiten
+from cadence.llm.word_tokens import encode_words
 from cadence.session import scratch_dir
 
 
@@ -102,3 +106,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats elsewhere in strings of 200 bytes, and a digest of the rest."""
     return remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector on the 32 leading principal axes, each scaled to variance one.
+
+    Components count in steps of 1/64.
+    """
+    def step(x):
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", step).alias("embedding"))
+    return whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens, each closed by id 1, packed into sequences of 2048; a checksum stands for a piece's tokens."""
+    coded = encode_words(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return pack_examples(coded).select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                                       F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each hundredth vector and each of its five positives.
+
+    Every seventh vector's label moves on to the next of ten first, as noise that the mining has to bear.
+    """
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_table(spark, folder, "embeddings").withColumn("label", noisy), F.col("vec_id") % 100 == 0)
