@@ -4,7 +4,7 @@ from cadence.operators.dedupe import (distinct_rows, first_per_key, insert_ignor
                                       latest_per_key, upsert_columns, upsert_last_wins)
 from cadence.operators.ids import dense_sequence, surrogate_unique
 from cadence.operators.joins import bounded_broadcast, first_match_lookup, join_anti, join_on
-from cadence.operators.quality import (QualityCheckError, audit_by_file, check_not_empty,
+from cadence.operators.quality import (QualityCheckError, audit_by_file, broken_keys, check_not_empty,
                                        check_primary_key, count_nulls, count_orphans, count_rows,
                                        count_too_long, run_scalar_checks)
 from cadence.operators.select import (add_partition_columns, filter_non_empty, lookup_by_key,
@@ -15,7 +15,7 @@ __all__ = [
     "distinct_rows", "first_per_key", "insert_ignore", "last_per_key", "latest_per_key",
     "upsert_columns", "upsert_last_wins", "dense_sequence", "surrogate_unique",
     "bounded_broadcast", "first_match_lookup", "join_anti", "join_on", "QualityCheckError",
-    "audit_by_file", "check_not_empty", "check_primary_key", "count_nulls", "count_orphans",
+    "audit_by_file", "broken_keys", "check_not_empty", "check_primary_key", "count_nulls", "count_orphans",
     "count_rows", "count_too_long", "run_scalar_checks", "count_transitions",
     "add_partition_columns", "filter_non_empty", "lookup_by_key", "preview", "project_rename",
     "union_batches",

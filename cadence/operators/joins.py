@@ -60,9 +60,18 @@ def join_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
     return left.join(right, cond, how)
 
 
-def join_anti(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not in ``existing`` (null keys are kept)."""
-    return incoming.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+def join_anti(incoming: DataFrame, existing: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``incoming`` whose key is not in ``existing`` (null keys are kept).
+
+    ``within`` names columns of both sides that equal keys agree on.  Only rows of ``existing`` inside
+    the incoming range of each are read, so files and row groups outside are skipped by their
+    statistics.  ``incoming`` is then read once more for its ranges: give it stored.
+    """
+    if within:
+        ranges = incoming.agg(*[f(c).alias(f"{c}_{f.__name__}") for c in within for f in (F.min, F.max)]).first()
+        for c in within:
+            existing = existing.where(F.col(c).between(F.lit(ranges[f"{c}_min"]), F.lit(ranges[f"{c}_max"])))
+    return incoming.join(existing.select(*keys), list(keys), "left_anti")
 
 
 def first_match_lookup(lookup: DataFrame, keys: Sequence[str], pick: Sequence[str],

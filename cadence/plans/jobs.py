@@ -19,20 +19,18 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cadence import schemas
 from cadence.functions import dated_log_key, file_date
-from cadence.operators import QualityCheckError, check_not_empty, dense_sequence, join_anti
+from cadence.operators import QualityCheckError, check_not_empty, dense_sequence, join_anti, upsert_last_wins
 from cadence.plans import serving, star
 from cadence.plans.quality import constraint_report
 from cadence.session import scratch_dir
-from cadence.sources import (Store, scan_csv_text, scan_json_schema, stage_json_auto,
-                             stage_json_paths, write_clustered, write_csv_quoted, write_parquet,
-                             write_partitioned)
+from cadence.sources import (Store, list_files, scan_csv_text, scan_json_schema, stage_json_auto,
+                             stage_json_paths, write_csv_quoted, write_parquet, write_partitioned)
 from cadence.sources.readers import relative_source
 from cadence.sources.store import STAR_NAMES, WAREHOUSE_TABLES, TableSpec
 
@@ -122,8 +120,9 @@ def run_relational(spark: SparkSession, song_root: str, log_root: str, store: St
                  "songs")
     store.append(join_anti(star.artists_first_per_id(songs_raw), store.read("artists"),
                            ["artist_id"]), "artists")
-    store.append(join_anti(star.time_with_day_monday(events), store.read("time"), ["start_time"]),
-                 "time")
+    # stored times are read only for the months that the load has
+    times = stage(star.time_with_day_monday(events), "rel-times")
+    store.append(join_anti(times, store.read("time"), ["start_time"], within=["start_time", "year", "month"]), "time")
     store.replace(star.users_upsert_level(events, store.read("users")), "users")
     stored_max = store.max_value("songplays", "songplay_id")
     start = 1 if stored_max is None else stored_max + 1
@@ -192,6 +191,25 @@ def _next_songplay_id(store: Store, first: dt.date, last: dt.date) -> int:
     return 0 if top is None else top + 1
 
 
+def load_catalogue(store: Store, song_root: str) -> DataFrame:
+    """Stage the song files and replace songs and artists with them; return the staged records.
+
+    If the files are those that are staged already (same names, sizes and times), nothing is read or
+    written.  Prepare the store with ``keep=["staging_songs"]`` for that.
+    """
+    files = list_files(store.spark, song_root, glob="*.json")
+    seen = files.agg(F.count("*"), F.sum("length"), F.max("modified"), F.bit_xor(F.xxhash64("file", "length", "modified"))).first()
+    source = " ".join(str(x) for x in seen)
+    if store.source("staging_songs") != source:
+        store.truncate("staging_songs")
+        store.append(stage_json_auto(store.spark, song_root), "staging_songs")
+        songs_raw = store.read("staging_songs")
+        store.replace(star.songs_all_rows(songs_raw), "songs")
+        store.replace(star.artists_distinct_rows(songs_raw), "artists")
+        store.mark_source("staging_songs", source)
+    return store.read("staging_songs")
+
+
 def load_days(store: Store, events: DataFrame, songs_raw: DataFrame,
               dates: Sequence[dt.date]) -> None:
     """Apply the daily load for ``dates`` from staged events tagged with ``load_date``.
@@ -199,8 +217,11 @@ def load_days(store: Store, events: DataFrame, songs_raw: DataFrame,
     Per date: the fact partition (three-key left join, whole seconds, ids
     continuing in date order) and the time partition are replaced; users not
     stored yet are appended with their rows from the earliest date holding a
-    play of theirs; songs and artists are replaced by the catalogue.
+    play of theirs.  Give only dates whose file was read: a date without events
+    loses its facts.
     """
+    if not dates:
+        return
     dates = sorted(dates)
     start = _next_songplay_id(store, dates[0], dates[-1])
     rows = star.three_key_rows(events, songs_raw, carry=("load_date",))
@@ -220,34 +241,34 @@ def load_days(store: Store, events: DataFrame, songs_raw: DataFrame,
     new_users = earliest.select(*star.USER_COLUMNS).distinct()
     store.append(stage(new_users, "daily-users"), "users")
 
-    store.replace(star.songs_all_rows(songs_raw), "songs")
-    store.replace(star.artists_distinct_rows(songs_raw), "artists")
-
 
 # Where a day's log file lives under the log root.
 DAILY_LOG_PATTERN = "log_data/{Y}/{m}/{Y}-{m}-{d}-events.json"
 
 
-def _stage_day_files(spark: SparkSession, store: Store, log_root: str,
-                     dates: Sequence[dt.date], pattern: str = DAILY_LOG_PATTERN) -> DataFrame:
-    """Stage the log files named for ``dates`` (and only those) into ``staging_events``.
+def _day_paths(log_root: str, dates: Sequence[dt.date], pattern: str) -> str:
+    """One pattern that matches the log files of ``dates`` and no others."""
+    return f"{log_root.rstrip('/')}/{{{','.join(dated_log_key(d, pattern) for d in dates)}}}"
 
-    The files are addressed with one brace glob, so only they are listed and
-    read; dates without a file contribute nothing.
-    """
-    root = log_root.rstrip("/")
-    files = f"{root}/{{{','.join(dated_log_key(d, pattern) for d in dates)}}}"
-    try:
-        df = (spark.read.schema(schemas.EVENT_JSON).option("mode", "FAILFAST").json(files)
-              .select(*schemas.EVENT_JSON.names,
-                      file_date(relative_source(root)).alias("load_date")))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        df = None
-    if df is not None:
-        store.append(df, "staging_events")
-    return store.read("staging_events")
+
+def day_files(spark: SparkSession, log_root: str, dates: Sequence[dt.date], pattern: str = DAILY_LOG_PATTERN) -> DataFrame:
+    """The log files that exist for ``dates``: ``load_date``, ``file``, ``length`` and ``modified``."""
+    files = list_files(spark, _day_paths(log_root, dates, pattern), log_root)
+    return files.select(file_date(F.col("file")).alias("load_date"), "*")
+
+
+def _load_files(store: Store, songs_raw: DataFrame, log_root: str, files: dict[dt.date, Row], pattern: str) -> None:
+    """Stage log files, apply the daily load to their dates, and record the files."""
+    if not files:
+        return
+    spark = store.spark
+    store.truncate("staging_events")
+    events = (spark.read.schema(schemas.EVENT_JSON).option("mode", "FAILFAST").json(_day_paths(log_root, list(files), pattern))
+              .select(*schemas.EVENT_JSON.names, file_date(relative_source(log_root)).alias("load_date")))
+    store.append(events, "staging_events")
+    load_days(store, store.read("staging_events"), songs_raw, list(files))
+    loaded = spark.createDataFrame([(*f,) for f in files.values()], "load_date date, file string, length long, modified timestamp")
+    store.append(loaded.withColumn("loaded_at", F.current_timestamp()), "loaded_files")
 
 
 def run_daily(spark: SparkSession, song_root: str, log_root: str, store: Store,
@@ -258,22 +279,16 @@ def run_daily(spark: SparkSession, song_root: str, log_root: str, store: Store,
     Only the file named for ``load_date`` by ``pattern`` under ``log_root`` is
     staged (late rows it holds are kept; rows of that day in other files are
     not).  Loading a date again replaces its partitions, so counts do not change.
+    A date without a file, be it late or removed after its load, keeps what is stored.
     """
-    store.prepare()
-    events = _stage_day_files(spark, store, log_root, [load_date], pattern)
-    store.append(stage_json_auto(spark, song_root), "staging_songs")
-    songs_raw = store.read("staging_songs")
-    load_days(store, events, songs_raw, [load_date])
+    store.prepare(keep=["staging_songs"])
+    songs_raw = load_catalogue(store, song_root)
+    _load_files(store, songs_raw, log_root, {f.load_date: f for f in day_files(spark, log_root, [load_date], pattern).collect()}, pattern)
     if check:
         check_not_empty(spark, {t: store.read(t) for t in STAR_NAMES}, raise_on_failure=True)
     return store.counts(STAR_NAMES)
 
 
-# Dates finished by a backfill, so a stopped run can resume.
-PROGRESS = TableSpec(StructType([StructField("load_date", DateType(), True),
-                                 StructField("loaded_at", TimestampType(), True)]))
-
-
 def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
@@ -284,33 +299,23 @@ def run_backfill(spark: SparkSession, song_root: str, log_root: str, store: Stor
     """Run the daily load for every date in ``first..last`` as one pass (or a few).
 
     The result equals running :func:`run_daily` for each date in ascending
-    order.  Dates whose file was read are recorded in a ``load_progress`` table,
-    so a stopped run resumes at the first unfinished date, a file that arrives
-    late is loaded by the next run, and a repeated run changes nothing
-    (``force`` reloads every date).  ``dates_per_batch`` splits
+    order.  ``loaded_files`` records each file with its size and time.  A stopped run
+    therefore resumes at the first unfinished date, and a repeated one changes
+    nothing, while files that arrived late or were delivered again are loaded.
+    Dates whose file was removed after its load keep their rows.  ``force`` reloads
+    every file.  ``dates_per_batch`` splits
     the range into consecutive batches, each one job, for finer resume points.
     """
-    store.prepare()
-    tables = dict(store.tables)
-    tables["load_progress"] = PROGRESS
-    progress = Store(spark, store.database, store.location, tables)
-    progress.create_table("load_progress")
-    done = set() if force else {r[0] for r in progress.read("load_progress")
-                                .where(F.col("load_date").between(F.lit(first), F.lit(last)))
-                                .select("load_date").distinct().collect()}
-    pending = [d for d in _dates(first, last) if d not in done]
-    store.append(stage_json_auto(spark, song_root), "staging_songs")
-    songs_raw = store.read("staging_songs")
+    store.prepare(keep=["staging_songs"])
+    files = {f.load_date: f for f in day_files(spark, log_root, _dates(first, last), pattern).collect()}
+    done = store.read("loaded_files").where(F.col("load_date").between(F.lit(first), F.lit(last)))
+    latest = done.groupBy("load_date").agg(F.max_by(F.struct("length", "modified"), "loaded_at").alias("file")).collect()
+    loaded = {} if force else {r.load_date: tuple(r.file) for r in latest}
+    pending = sorted(d for d, f in files.items() if loaded.get(d) != (f.length, f.modified))
+    songs_raw = load_catalogue(store, song_root)
     size = dates_per_batch or max(len(pending), 1)
     for i in range(0, len(pending), size):
-        batch = pending[i:i + size]
-        store.truncate("staging_events")
-        events = _stage_day_files(spark, store, log_root, batch, pattern)
-        load_days(store, events, songs_raw, batch)
-        read = [r[0] for r in events.select("load_date").distinct().collect()]
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        progress.append(spark.createDataFrame([(d, stamp) for d in read],
-                                              PROGRESS.schema), "load_progress")
+        _load_files(store, songs_raw, log_root, {d: files[d] for d in pending[i:i + size]}, pattern)
     return star_counts_by_date(store, first, last)
 
 
@@ -331,39 +336,60 @@ def star_counts_by_date(store: Store, first: dt.date, last: dt.date) -> DataFram
 # ---------------------------------------------------------------------------
 # serving
 
-SERVING_LAYOUT = {
-    # table: (builder, partition key, sort columns)
-    "session_items": (serving.session_items_table, "sessionid", ["itemInSession"]),
-    "user_session_items": (serving.user_session_items_table, "userid",
-                           ["sessionid", "itemInSession"]),
-    "song_listeners": (serving.song_listeners_table, "song", ["userid"]),
-}
+# A keyed table is stored in ranges of its key, and a load rewrites only the ranges that it has rows for.
+KEY_RANGE = "key_range"
+
+
+def _number_range(column: str, width: int) -> Column:
+    return F.coalesce(F.floor(F.col(column) / width), F.lit(-1)).cast("long")
+
+
+def serving_layout(keys_per_range: int = 100_000, song_ranges: int = 64) -> dict[str, tuple]:
+    """Per keyed table: builder, schema, key columns (the first is the partition key) and range of a row.
+
+    Session and user numbers grow with time, so a day's rows lie in few ranges; titles are dealt by hash.
+    """
+    return {
+        "session_items": (serving.session_items_table, schemas.SESSION_ITEMS, ["sessionid", "itemInSession"],
+                          _number_range("sessionid", keys_per_range)),
+        "user_session_items": (serving.user_session_items_table, schemas.USER_SESSION_ITEMS, ["userid", "sessionid", "itemInSession"],
+                               _number_range("userid", keys_per_range)),
+        "song_listeners": (serving.song_listeners_table, schemas.SONG_LISTENERS, ["song", "userid"],
+                           F.pmod(F.xxhash64("song"), F.lit(song_ranges))),
+    }
 
 
 def run_serving(spark: SparkSession, csv_root: str, database: str, extract_path: str,
-                location: str | None = None) -> DataFrame:
+                location: str | None = None, layout: dict[str, tuple] | None = None) -> DataFrame:
     """Consolidate the CSV exports into a quoted extract and three keyed lookup tables.
 
-    Each keyed table is stored grouped by its partition key and sorted by its
+    Each keyed table is stored in ranges of its partition key, sorted by its
     clustering key.  A stored row whose key arrives again is replaced, so
-    loading the same files twice leaves the tables unchanged.
+    loading the same files twice leaves the tables unchanged.  Ranges without new rows keep
+    their files, and a load that fails keeps all.  Give a database the same ``layout`` every time.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     text = stage(scan_csv_text(spark, csv_root), "serving-csv")
     write_csv_quoted(serving.play_extract(text), extract_path)
     rows = [("play_extract", spark.read.option("header", "true").csv(extract_path).count())]
-    for table, (build, key, sort) in SERVING_LAYOUT.items():
-        name = f"`{database}`.`{table}`"
-        stored = spark.table(name) if spark.catalog.tableExists(f"{database}.{table}") else None
-        merged = stage(build(text, stored), f"serving-{table}")
-        write_clustered(merged, name, key, sort)
-        rows.append((table, spark.table(name).count()))
+    layout = layout or serving_layout()
+    store = Store(spark, database, location, {
+        table: TableSpec(StructType([*schema.fields, StructField(KEY_RANGE, LongType(), True)]), (KEY_RANGE,))
+        for table, (_, schema, _, _) in layout.items()})
+    store.prepare()
+    for table, (build, schema, keys, key_range) in layout.items():
+        incoming = stage(build(text).withColumn(KEY_RANGE, key_range), f"serving-{table}")
+        touched = [r[0] for r in incoming.select(KEY_RANGE).distinct().collect()]
+        stored = store.read(table).where(F.col(KEY_RANGE).isin(touched))
+        merged = upsert_last_wins(stored, incoming, [*keys, KEY_RANGE], []).repartitionByRange(KEY_RANGE, *keys)
+        store.write_partitions(merged.sortWithinPartitions(KEY_RANGE, *keys), table)
+        rows.append((table, store.count(table)))
     return _counts(spark, rows)
 
 
 __all__ = [
     "stage", "read_song_files", "read_log_files", "run_lake", "RELATIONAL_TABLES",
-    "star_constraints", "run_relational", "events_from_staging", "run_warehouse", "load_days",
-    "run_daily", "run_backfill", "star_counts_by_date", "run_serving",
+    "star_constraints", "run_relational", "events_from_staging", "run_warehouse", "load_catalogue", "load_days", "day_files",
+    "run_daily", "run_backfill", "star_counts_by_date", "serving_layout", "run_serving",
 ]

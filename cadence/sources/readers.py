@@ -243,6 +243,21 @@ def stage_dated(spark: SparkSession, root: str, load_date: dt.date,
                      F.lit(load_date).cast(DateType()).alias("load_date"))
 
 
+def list_files(spark: SparkSession, path: str, root: str | None = None, glob: str | None = None) -> DataFrame:
+    """Files at ``path`` (a pattern, or a folder with all below it): ``file`` relative to ``root``, ``length``, ``modified``.
+
+    Only the listing is read, not the files.  A path that doesn't exist has no files.
+    """
+    reader = _reader(spark, root is None, glob)
+    try:
+        found = reader.format("binaryFile").load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], "file string, length long, modified timestamp")
+    return found.select(relative_source(root or path).alias("file"), "length", F.col("modificationTime").alias("modified"))
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet (partition columns recovered from folder names) with an optional schema.
 
@@ -257,5 +272,5 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 __all__ = [
     "relative_source", "scan_recursive", "scan_json_schema", "scan_json_infer", "scan_csv_text", "conform",
     "read_event_csv_typed", "stage_json_auto", "EVENT_JSON_PATHS", "stage_json_paths",
-    "stage_dated", "scan_parquet",
+    "stage_dated", "list_files", "scan_parquet",
 ]

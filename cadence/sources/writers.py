@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,12 +67,48 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                properties: dict[str, str] | None = None) -> None:
     """Write rows to a relational table over JDBC in batches, one connection per task.
 
-    ``num_partitions`` caps the number of concurrent connections.
+    The tasks fill a table of their own; one transaction then moves its rows to ``table``, which
+    ``overwrite`` empties in the same transaction and ``append`` keeps.  A write that fails leaves
+    ``table`` as it was.  ``table`` is created if it is absent; otherwise it keeps its
+    definition and must have the columns of ``df``.  ``num_partitions`` caps the
+    number of concurrent connections.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be overwrite or append")
     out = df.coalesce(num_partitions) if num_partitions else df
     props = {"batchsize": str(batch_size)}
     props.update(properties or {})
-    out.write.jdbc(url, table, mode=mode, properties=props)
+    incoming = f"{table}_{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns = ", ".join(quote(c) for c in df.columns)
+    spark.createDataFrame([], df.schema).write.jdbc(url, incoming, properties=props)
+    try:
+        out.write.jdbc(url, incoming, mode="append", properties=props)
+        spark.createDataFrame([], df.schema).write.jdbc(url, table, mode="append", properties=props)
+        _transaction(spark, url, props, [*([f"DELETE FROM {table}"] if mode == "overwrite" else []),
+                                         f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}"])
+    finally:
+        _transaction(spark, url, props, [f"DROP TABLE {incoming}"])
+
+
+def _transaction(spark: SparkSession, url: str, properties: dict[str, str], statements: Sequence[str]) -> None:
+    """Run SQL statements in a database: all of them, or none."""
+    jvm = spark._jvm
+    given = jvm.java.util.Properties()
+    for key, value in properties.items():
+        given.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, given)
+    try:
+        connection.setAutoCommit(False)
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
 
 
 def write_clustered(df: DataFrame, table: str, key: str, sort_by: Sequence[str],

@@ -197,3 +197,72 @@ def test_compaction_leaves_out_a_batch_that_lands_meanwhile(spark, tmp_root, mon
     snapshot = compact_daily_activity(spark, partials, f"{tmp_root}/none", f"{tmp_root}/snapshot")
     monkeypatch.undo()
     assert bag(daily_activity(spark, partials, snapshot)) == {(dt.date(2026, 12, 10), 2, 1): 1}
+
+
+def test_a_removed_file_keeps_its_facts_and_a_new_delivery_replaces_them(spark, tmp_root):
+    songs, logs = setup(tmp_root)
+    store, first, last = store_for(spark, tmp_root), dt.date(2018, 11, 1), dt.date(2018, 11, 3)
+    for day in jobs._dates(first, last):
+        jobs.run_daily(spark, songs, logs, store, day)
+    facts = bag(store.read("songplays"))
+    hidden = os.path.join(tmp_root, "hidden.json")
+    os.replace(_log_files(logs)[1], hidden)
+    jobs.run_backfill(spark, songs, logs, store, first, last)
+    jobs.run_backfill(spark, songs, logs, store, first, last, force=True)
+    jobs.run_daily(spark, songs, logs, store, dt.date(2018, 11, 2))
+    assert {r[-1]: n for r, n in bag(store.read("songplays").select("load_date")).items()} == {first: 2, dt.date(2018, 11, 2): 2, last: 1}
+    assert sum(facts.values()) == store.count("songplays")
+    write_day(logs, dt.date(2018, 11, 2), [play(NOV1 + DAY_MS + 5, "1", 2)])
+    jobs.run_backfill(spark, songs, logs, store, first, last)
+    assert bag(store.read("songplays").groupBy("load_date").count()) == {(first, 2): 1, (dt.date(2018, 11, 2), 1): 1, (last, 1): 1}
+
+
+def test_songs_are_read_again_only_when_their_files_change(spark, tmp_root, monkeypatch):
+    songs, logs = setup(tmp_root)
+    watch, store = f"{tmp_root}/watch", store_for(spark, tmp_root)
+    files = _log_files(logs)
+
+    def run() -> list[str]:
+        start_star_load(spark, watch, songs, store, f"{tmp_root}/checkpoint").awaitTermination()
+        return sorted(store.read("songs").inputFiles() + store.read("artists").inputFiles())
+
+    _deliver(logs, watch, files[0])
+    before = run()
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "stage_json_auto", None)  # reading them would fail
+        _deliver(logs, watch, files[1])
+        assert run() == before
+    with open(f"{songs}/song_data/A/TR2.json", "w") as fh:
+        fh.write(json.dumps(SONG | {"song_id": "SO2", "title": "Other"}) + "\n")
+    _deliver(logs, watch, files[2])
+    assert run() != before and store.count("songs") == 2
+    assert store.read("songplays").where("song_id = 'SO2'").count() == 1
+
+
+def test_serving_load_rewrites_only_the_key_ranges_it_has_rows_for(spark, tmp_root):
+    from cadence import schemas
+    header = schemas.EVENT_CSV_COLUMNS
+
+    def day(name: str, rows: list[dict]) -> None:
+        os.makedirs(f"{tmp_root}/{name}", exist_ok=True)
+        with open(f"{tmp_root}/{name}/{name}.csv", "w") as fh:
+            fh.write("\n".join([",".join(header), *(",".join(str(r.get(c, "x")) for c in header) for r in rows)]) + "\n")
+
+    def load(name: str) -> None:
+        jobs.run_serving(spark, f"{tmp_root}/{name}", db, f"{tmp_root}/extract-{name}", f"{tmp_root}/{db}", jobs.serving_layout(10))
+
+    def files(table: str) -> dict[str, set[str]]:
+        found = {}
+        for path in spark.table(f"{db}.{table}").inputFiles():
+            found.setdefault(path.split("key_range=")[1].split("/")[0], set()).add(path)
+        return found
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    day("first", [{"sessionId": s, "itemInSession": 0, "userId": u, "length": 1} for s, u in ((1, 1), (2, 31), (15, 2), ("odd", 3))])
+    day("second", [{"sessionId": s, "itemInSession": 0, "userId": 1, "length": 2} for s in (15, 27)])
+    load("first")
+    sessions, users = files("session_items"), files("user_session_items")
+    load("second")
+    assert files("session_items")["0"] == sessions["0"] and files("session_items")["1"] != sessions["1"]
+    assert files("user_session_items")["3"] == users["3"] and files("user_session_items")["0"] != users["0"]
+    assert {(r.sessionid, r.song_length) for r in spark.table(f"{db}.session_items").collect()} == {(1, 1), (2, 1), (15, 2), (27, 2), (None, 1)}

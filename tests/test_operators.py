@@ -146,3 +146,30 @@ def test_broadcast_bound_counts_nested_values(spark):
     df = spark.range(1).select("id", F.array_repeat(F.struct(F.lit("name").alias("n")), 1000).alias("items"))
     assert bounded_broadcast(df, max_bytes=4000) is df
     assert bounded_broadcast(df, max_bytes=100_000) is not df
+
+
+def test_anti_join_reads_only_the_incoming_range_of_the_stored_side(spark, tmp_path):
+    from cadence.operators import join_anti
+    spark.range(1000).selectExpr("id k", "id div 100 month").write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    incoming = spark.createDataFrame([(450, 4), (470, 4), (2000, 4), (None, None)], "k long, month long")
+    found = join_anti(incoming, stored, ["k"], within=["month"])
+    assert {r.k for r in found.collect()} == {2000, None}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(month,4)" in plan and "LessThanOrEqual(month,4)" in plan
+    nothing = incoming.where("k is null")
+    assert join_anti(nothing, stored, ["k"], within=["month"]).count() == 1
+
+
+def test_broken_keys_equal_a_count_per_value(spark):
+    from collections import Counter
+
+    from cadence.operators import broken_keys
+    dense = [*range(-40_000, 40_000), 5, 5, 39_999, None, None]
+    sparse = [1, 10 ** 15, 10 ** 15, -(2 ** 63), 2 ** 63 - 1, None]
+    for values in (dense, sparse, list(range(50_000)), [None], []):
+        frame = spark.createDataFrame([(v,) for v in values], "k long").repartition(3)
+        expected = {k: n for k, n in Counter(values).items() if n > 1 or k is None}
+        assert {r.k: r.occurrences for r in broken_keys(frame, "k").collect()} == expected
+    ids = broken_keys(spark.range(200_000), "id")
+    assert "bitmap_construct_agg" in ids._jdf.queryExecution().optimizedPlan().toString()

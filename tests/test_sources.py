@@ -12,6 +12,7 @@ import os
 from collections import Counter
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence import schemas
@@ -240,3 +241,22 @@ def test_staging_through_nested_json_paths(spark, tmp_root):
     rows = sorted((tuple(r) for r in df.collect()), key=lambda r: r[0] or "")
     assert rows == [(None, None, None),
                     ("Ann", dt.datetime(2018, 11, 2, 23, 6, 40, 123000), 2.5)]
+
+
+def test_failed_database_export_leaves_the_earlier_rows(spark):
+    import uuid
+
+    from cadence.sources import write_jdbc
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:10]};create=true"
+    write_jdbc(spark.range(5).selectExpr("id", "'a' name"), url, "plays")
+    broken = spark.range(100).repartition(2).selectExpr("id", "if(id < 99, 'b', raise_error('made to fail')) name")
+    for mode in ("overwrite", "append"):
+        with pytest.raises(Exception, match="made to fail"):
+            write_jdbc(broken, url, "plays", mode=mode, batch_size=1)
+        assert {(r[0], r[1]) for r in spark.read.jdbc(url, "plays").collect()} == {(i, "a") for i in range(5)}
+    write_jdbc(spark.range(2).selectExpr("id", "'c' name"), url, "plays", mode="append")
+    assert spark.read.jdbc(url, "plays").count() == 7
+    write_jdbc(spark.range(2).selectExpr("id", "'c' name"), url, "plays")
+    assert spark.read.jdbc(url, "plays").count() == 2
+    tables = spark.read.format("jdbc").option("url", url).option("query", "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").load()
+    assert [r[0] for r in tables.collect()] == ["PLAYS"]

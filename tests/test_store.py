@@ -106,3 +106,37 @@ def test_star_constraints_report_ids_times_and_song_artists(spark, tmp_root):
     for expected in ("songplays.songplay_id: 2 rows break its primary_key", "songplays.start_time: 2 rows break its not_null",
                      "songs.artist_id: 1 rows break its foreign_key"):
         assert expected in problems
+
+
+def test_replace_leaves_no_old_partition_whatever_the_session_overwrites(spark, tmp_root):
+    store = new_store(spark, tmp_root, DAILY_TABLES)
+    store.prepare()
+    ts = dt.datetime(2018, 11, 1, 1)
+    row = ts, 1, 1, 44, 11, 2018, 4
+    old = [(*row, dt.date(2018, 11, 1)), (*row, dt.date(2018, 11, 2)), (*row, None)]
+    store.append(spark.createDataFrame(old, store.tables["time"].schema), "time")
+    for mode in ("dynamic", "static"):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            store.replace(store.read("time").where("load_date = '2018-11-02'"), "time")
+        finally:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        assert [r.load_date for r in store.read("time").collect()] == [dt.date(2018, 11, 2)]
+
+
+def test_a_replacement_that_stops_midway_keeps_the_rows_and_tables_can_be_reset(spark, tmp_root):
+    store = new_store(spark, tmp_root, WAREHOUSE_TABLES)
+    store.prepare()
+    rows = spark.range(100).selectExpr("id user_id", "'Ann' first_name", "'Lee' last_name", "'F' gender", "'free' level")
+    store.replace(rows, "users")
+    # the first of two tasks writes its rows before the second one fails
+    broken = rows.repartitionByRange(2, "user_id").selectExpr("user_id", "first_name", "last_name", "gender",
+                                                              "if(user_id < 99, level, raise_error('made to fail')) level")
+    with pytest.raises(Exception, match="made to fail"):
+        store.replace(broken, "users")
+    assert store.count("users") == 100
+    store.replace(store.read("users").where("user_id < 7"), "users")  # a table may be replaced from itself
+    store.append(rows.limit(1), "users")
+    assert store.count("users") == 8
+    store.reset()
+    assert store.count("users") == 0
