@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import check_primary_key, count_nulls, count_too_long
-from cadence.plans import reports, serving, star
+from cadence.operators import check_primary_key, count_nulls, count_orphans, count_too_long, union_batches
+from cadence.plans import jobs, reports, serving, star
 from cadence.plans.inputs import Inputs
 
 
@@ -213,7 +213,7 @@ def song_file_audit(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per month of play, how much of the catalogue was played at least once."""
     i = _in(spark, root)
-    plays = star.songplays_first_match(i.activity_log, i.song_records)
+    plays = star.first_match_rows(i.activity_log, i.song_records)
     total = star.songs_first_per_id(i.song_records).agg(F.count(F.lit(1)).alias("catalogue_songs"))
     months = plays.groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month")).agg(
         F.count_distinct("song_id").alias("songs_played"))
@@ -236,39 +236,23 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Orphan references of the resolved and the literal daily fact tables.
 
     Both facts have the same rows (the three-key left join) and differ only in
-    what their song and artist columns hold, so the join runs once.  Each row's
-    six different references are unpivoted, reduced to distinct values with row
-    counts, and anti-joined once against all parent keys.  Ids are
+    what their song and artist columns hold, so the join runs once and its
+    reference columns are stored.  Each column is then counted by itself.  Ids are
     not needed: they do not change which references have parents.
     """
     i = _in(spark, root)
     events, songs = i.activity_log, i.song_records
     rows = star.three_key_rows(events, songs, carry=("song", "artist"))
-    refs = [("resolved", "song_id", F.col("song_id")), ("resolved", "artist_id", F.col("artist_id")),
-            ("both", "user_id", F.col("user_id")), ("both", "start_time", F.col("start_time")),
-            ("literal", "song_id", F.col("song")), ("literal", "artist_id", F.col("artist"))]
-    long = rows.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("fact"), F.lit(r).alias("ref"), c.cast("string").alias("value"))
-        for f, r, c in refs])).alias("_r")).select("_r.*")
-    values = (long.where(F.col("value").isNotNull())
-              .groupBy("fact", "ref", "value").agg(F.count(F.lit(1)).alias("_rows")))
-    parent_keys = [
-        ("song_id", star.songs_all_rows(songs).select("song_id")),
-        ("artist_id", star.artists_distinct_rows(songs).select("artist_id")),
-        ("user_id", star.users_distinct_rows(events).select("user_id")),
-        ("start_time", star.time_whole_seconds(events).select("start_time")),
-    ]
-    parents = None
-    for ref, frame in parent_keys:
-        part = frame.select(F.lit(ref).alias("ref"), F.col(frame.columns[0]).cast("string")
-                            .alias("value")).where(F.col("value").isNotNull())
-        parents = part if parents is None else parents.unionByName(part)
-    orphans = (values.join(parents.distinct(), ["ref", "value"], "left_anti")
-               .groupBy("fact", "ref").agg(F.sum("_rows").alias("_orphans")))
-    combos = spark.createDataFrame([(f, r, part) for part, r, _ in refs for f in ("resolved", "literal")
-                                    if part in (f, "both")], "fact string, ref string, part string")
-    return combos.join(orphans.withColumnRenamed("fact", "part"), ["part", "ref"], "left").select(
-        "fact", "ref", F.coalesce(F.col("_orphans"), F.lit(0)).cast("long").alias("orphans"))
+    rows = jobs.stage(rows.select("song_id", "artist_id", "user_id", "start_time", "song", "artist"), "references")
+    parents = {"song_id": star.songs_all_rows(songs), "artist_id": star.artists_distinct_rows(songs),
+               "user_id": star.users_distinct_rows(events), "start_time": star.time_whole_seconds(events)}
+    counts = []
+    for facts, column, ref in [(["resolved"], "song_id", "song_id"), (["resolved"], "artist_id", "artist_id"),
+                               (["resolved", "literal"], "user_id", "user_id"), (["resolved", "literal"], "start_time", "start_time"),
+                               (["literal"], "song", "song_id"), (["literal"], "artist", "artist_id")]:
+        orphans = count_orphans(rows, column, parents[ref], ref)
+        counts.append(orphans.select(F.explode(F.lit(facts)).alias("fact"), F.lit(ref).alias("ref"), "orphans"))
+    return union_batches(*counts)
 
 
 def not_null_check(spark: SparkSession, root: str) -> DataFrame:
