@@ -6,21 +6,22 @@ enough differ in too few features to disturb every partition, so they agree on o
 whole content, and that content's hash is their shared signature:
 
 * Large sets.  If two sets of at most ``m`` features have similarity ``s``, they differ in at
-  most ``2m(1-s)/(1+s)`` features.  With four features a partition, a set fills more partitions
-  than that.  (Features fall into partitions by hash: the chance that a set fills too few
-  while its differences hit each of them is below one in a million at 65 features and vanishes
-  with size.)
-* Small sets.  Some filled partition has a local similarity of ``s`` or more, so its ``k``
-  features are also enumerated with up to ``k(1-s)`` of them left out.  This always holds.
-
-Sets that share a signature are candidates, and every link is confirmed on the whole sets.
-Equal sets are one vertex from the start, so copies cost nothing.  Sets with a common signature
-are first tried against one of them, which joins large groups of near copies with few pairs;
-only pairs that are still in different components are then tried with each other.
+  most ``2m(1-s)/(1+s)`` features.  With four features a partition, a set nearly always fills more
+  partitions than that, so one of them is undisturbed.
+* Small sets, and the rare large ones that fill too few partitions.  Some filled partition has a
+  local similarity of ``s`` or more, so its ``k`` features are also enumerated with up to
+  ``k(1-s)`` of them left out.
+
+One of the two always holds, so no link is lost.  Sets that share a signature are candidates, and
+every link is confirmed on the whole sets.  Equal sets are one vertex from the start, so copies
+cost nothing.  Large groups of near copies are joined with few pairs: sets with a common signature
+are first tried against one of them, then each against the one that looks most like it in another
+component.  Only pairs that are in different components even then are all tried.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -35,6 +36,7 @@ from cadence.operators.joins import bounded_broadcast
 
 SMALL_SET = 64
 SMALL_LOAD, LARGE_LOAD = 3, 4
+SLICE = 2048  # sets of one signature that are compared with as many others in one task
 COMMON = 16  # a signature of more sets than this is skipped where a rarer one must exist
 
 
@@ -81,7 +83,9 @@ class Signatures:
             order, part, first = self._parts(features, at)
             codes = mix(features[order], 11)
             sums = np.add.reduceat(codes, first)
-            if self.low[at + 1] - 1 <= SMALL_SET:
+            # with more filled partitions than features can differ, one of them is undisturbed
+            most = self.most_differences(len(features) + len(features) * 100 // self.percent)
+            if self.low[at + 1] - 1 <= SMALL_SET or len(first) <= most:
                 ends = np.append(first[1:], len(codes))
                 more = [(i, sums[i:i + 1] - np.sum(codes[list(out)], dtype=np.uint64))
                         for i, (a, b) in enumerate(zip(first.tolist(), ends.tolist()))
@@ -171,26 +175,37 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             many = np.repeat(sizes, sizes) > 1
             yield rows(signature=keys[many], set_id=owners[many], hub=np.repeat(hub, sizes)[many], sets=np.repeat(sizes, sizes)[many])
 
-    def apart(batches):
-        """Pairs of a signature's sets from different components that may be linked by size and histogram."""
+    def mixed(batches):
+        """Rows of signatures whose sets are in several components."""
+        for (keys, owners, parts, asking), starts in key_groups(batches):
+            several = np.minimum.reduceat(parts, starts) != np.maximum.reduceat(parts, starts)
+            keep = np.repeat(several, np.diff(np.append(starts, len(parts)))) & np.repeat(
+                np.maximum.reduceat(asking, starts), np.diff(np.append(starts, len(parts))))
+            yield rows(signature=keys[keep], set_id=owners[keep], asking=asking[keep])
+
+    def apart(batches, nearest: bool):
+        """Pairs of a signature's sets from different components that may be linked by size and histogram.
+
+        With ``nearest`` each set is paired only with the one whose histogram is closest.
+        """
         tried = np.zeros(0, np.uint64)
-        for (_, owners, parts, sizes, needs, common, counts), starts in key_groups(batches):
-            mixed = np.minimum.reduceat(parts, starts) != np.maximum.reduceat(parts, starts)
+        for (_, owners, sides, parts, sizes, asks, counts), starts in key_groups(batches):
+            several = np.minimum.reduceat(parts, starts) != np.maximum.reduceat(parts, starts)
             left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for a, b in zip(starts[mixed].tolist(), np.append(starts[1:], len(parts))[mixed].tolist()):
-                asking = np.ones(b - a, bool) if not common[a] else needs[a:b]
-                if not asking.any():
-                    continue
+            for a, b in zip(starts[several].tolist(), np.append(starts[1:], len(parts))[several].tolist()):
                 order = np.argsort(sizes[a:b], kind="stable")
-                own, part, size = owners[a:b][order], parts[a:b][order], sizes[a:b][order]
+                own, part, size, side, asking = (x[a:b][order] for x in (owners, parts, sizes, sides, asks))
                 width = min(map(len, counts[a:b]))
                 table = np.stack([_fold(c, width) for c in counts[a:b][order]])
-                for i in np.flatnonzero(asking[order]).tolist():
+                for i in np.flatnonzero(asking).tolist():
                     least = np.searchsorted(size, -(-size[i] * percent // 100))
-                    other = least + np.flatnonzero(part[least:i] != part[i])
+                    other = least + np.flatnonzero((part[least:i] != part[i]) & (side[least:i] != side[i]))
                     if len(other):
                         apart_by = np.abs(table[other] - table[i]).sum(1)
-                        other = other[apart_by <= signatures.most_differences(size[other] + size[i])]
+                        close = apart_by <= signatures.most_differences(size[other] + size[i])
+                        other = other[close]
+                        if nearest and len(other):
+                            other = other[[np.argmin(apart_by[close])]]
                         left.append(np.minimum(own[other], own[i]))
                         right.append(np.maximum(own[other], own[i]))
             x, y = np.concatenate(left), np.concatenate(right)
@@ -266,15 +281,27 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     needs = (candidates.where(common).groupBy("set_id").agg(F.count("*").alias("skipped"))
              .join(sets, "set_id").where("skipped >= spare").select("set_id", F.lit(True).alias("needs")))
     # of a signature's two sets, one was already tried against the other
-    rest = (candidates.where("sets > 2").join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
-            .join(sets.select("set_id", "size", "counts"), "set_id").join(needs, "set_id", "left")
-            .select("signature", "set_id", F.coalesce("component", "set_id").alias("component"), "size",
-                    F.coalesce("needs", F.lit(False)).alias("needs"), common.alias("common"), "counts")
-            .repartition("signature").sortWithinPartitions("signature")
-            .mapInArrow(apart, "a long, b long").distinct())
-    more = stored(confirmed(rest), spark, "more-links")
-    if not more.isEmpty():
-        parts = connected_components(parts.toDF("a", "b").union(more), spark)
+    left = stored(
+        candidates.where("sets > 2").join(parts.withColumnRenamed("id", "set_id"), "set_id", "left").join(needs, "set_id", "left")
+        .select("signature", "set_id", F.coalesce("component", "set_id").alias("component"), (~common | F.col("needs").isNotNull()).alias("asking"))
+        .repartition("signature").sortWithinPartitions("signature")
+        .mapInArrow(mixed, "signature long, set_id long, asking boolean"), spark, "mixed")
+    if not left.isEmpty():
+        # a signature of many sets is compared in tiles: each slice of its sets with each
+        slices = left.groupBy("signature").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
+        own = F.pmod(F.xxhash64("set_id"), F.col("slices"))
+        tiles = (left.join(slices, "signature").withColumn("own", own)
+                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+                 .select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "set_id",
+                         F.when(F.col("own") == F.col("other"), F.col("set_id")).otherwise(F.col("own")).alias("side"), "asking"))
+        for nearest in (True, False):
+            rest = (tiles.join(parts.withColumnRenamed("id", "set_id"), "set_id", "left").join(sets.select("set_id", "size", "counts"), "set_id")
+                    .select("tile", "set_id", "side", F.coalesce("component", "set_id").alias("component"), "size", "asking", "counts")
+                    .repartition("tile").sortWithinPartitions("tile")
+                    .mapInArrow(partial(apart, nearest=nearest), "a long, b long").distinct())
+            more = stored(confirmed(rest), spark, "more-links")
+            if not more.isEmpty():
+                parts = connected_components(parts.toDF("a", "b").union(more), spark)
 
     named = (sets.select("set_id", "doc_id").join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))

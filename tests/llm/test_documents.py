@@ -130,3 +130,40 @@ def test_empty_tables(docs):
     assert jaccard_classes(none).count() == remove_repeats(none).count() == apply_quality_rules(none).count() == 0
     assert shuffle_into_shards(none, 3).count() == encode_texts(none, RANKS).count() == 0
     assert mix_to_weights(none, {"a": F.col("shard")}, {}, F.col("tokens")).count() == 0
+
+
+def test_sets_that_fill_few_partitions_share_a_signature_too():
+    import numpy as np
+
+    from cadence.llm.jaccard_join import Signatures
+    signatures = Signatures(80)
+    drawn = np.random.default_rng(8).integers(0, 1 << 63, 5000, dtype=np.uint64)
+    order, part, _ = signatures._parts(drawn, signatures.band(100))
+    crowded = [drawn[order][part == p] for p in range(8)]
+    a, b = (np.sort(np.concatenate([x[i:i + 12] for x in crowded])) for i in (0, 1))  # one of 12 differs in each partition
+    assert 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    assert set(signatures.of(a).tolist()) & set(signatures.of(b).tolist())
+
+
+def test_large_groups_near_the_threshold_are_compared_whole(spark, monkeypatch):
+    from cadence.llm import jaccard_join
+    monkeypatch.setattr(jaccard_join, "SLICE", 16)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(150):  # two such copies share from 0.7 to 0.9 of their word runs
+        own = list(base)
+        for at in rng.sample(range(0, 150, 8), rng.randint(1, 4)):
+            own[at] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(own)
+    sets = [{tuple(t[i:i + 5]) for i in range(146)} for t in texts]
+    label = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = [new if x == old else x for x in label]
+    assert len(set(label)) > 1
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    rows = {r.doc_id: r.component_id for r in jaccard_classes(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == label
