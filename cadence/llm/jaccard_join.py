@@ -36,6 +36,7 @@ from cadence.operators.joins import bounded_broadcast
 
 SMALL_SET = 64
 SMALL_LOAD, LARGE_LOAD = 3, 4
+FEW = 4  # a set with more likely partners than this is first tried against the likeliest only
 SLICE = 2048  # sets of one signature that are compared with as many others in one task
 COMMON = 16  # a signature of more sets than this is skipped where a rarer one must exist
 
@@ -183,15 +184,16 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 np.maximum.reduceat(asking, starts), np.diff(np.append(starts, len(parts))))
             yield rows(signature=keys[keep], set_id=owners[keep], asking=asking[keep])
 
-    def apart(batches, nearest: bool):
+    def apart(batches, few: int | None):
         """Pairs of a signature's sets from different components that may be linked by size and histogram.
 
-        With ``nearest`` each set is paired only with the one whose histogram is closest.
+        A set with more than ``few`` such partners is paired only with the one whose histogram is closest;
+        the tile is then named, to be looked at again.
         """
         tried = np.zeros(0, np.uint64)
-        for (_, owners, sides, parts, sizes, asks, counts), starts in key_groups(batches):
+        for (tiles, owners, sides, parts, sizes, asks, counts), starts in key_groups(batches):
             several = np.minimum.reduceat(parts, starts) != np.maximum.reduceat(parts, starts)
-            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            left, right, unfinished = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], set()
             for a, b in zip(starts[several].tolist(), np.append(starts[1:], len(parts))[several].tolist()):
                 order = np.argsort(sizes[a:b], kind="stable")
                 own, part, size, side, asking = (x[a:b][order] for x in (owners, parts, sizes, sides, asks))
@@ -204,8 +206,9 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                         apart_by = np.abs(table[other] - table[i]).sum(1)
                         close = apart_by <= signatures.most_differences(size[other] + size[i])
                         other = other[close]
-                        if nearest and len(other):
+                        if few is not None and len(other) > few:
                             other = other[[np.argmin(apart_by[close])]]
+                            unfinished.add(int(tiles[a]))
                         left.append(np.minimum(own[other], own[i]))
                         right.append(np.maximum(own[other], own[i]))
             x, y = np.concatenate(left), np.concatenate(right)
@@ -213,7 +216,10 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             new = ~np.isin(pair, tried)
             if new.any():
                 tried = np.concatenate([tried, pair[new]]) if len(tried) < 2_000_000 else pair[new]
-                yield rows(a=x[first[new]], b=y[first[new]])
+                yield rows(a=x[first[new]], b=y[first[new]], tile=pa.nulls(int(new.sum()), pa.int64()))
+            if unfinished:
+                none = pa.nulls(len(unfinished), pa.int64())
+                yield rows(a=none, b=none, tile=pa.array(list(unfinished), pa.int64()))
 
     def may_link(batches):
         for batch in batches:
@@ -294,14 +300,19 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
                  .select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "set_id",
                          F.when(F.col("own") == F.col("other"), F.col("set_id")).otherwise(F.col("own")).alias("side"), "asking"))
-        for nearest in (True, False):
+        for few in (FEW, None):
             rest = (tiles.join(parts.withColumnRenamed("id", "set_id"), "set_id", "left").join(sets.select("set_id", "size", "counts"), "set_id")
                     .select("tile", "set_id", "side", F.coalesce("component", "set_id").alias("component"), "size", "asking", "counts")
                     .repartition("tile").sortWithinPartitions("tile")
-                    .mapInArrow(partial(apart, nearest=nearest), "a long, b long").distinct())
-            more = stored(confirmed(rest), spark, "more-links")
+                    .mapInArrow(partial(apart, few=few), "a long, b long, tile long"))
+            rest = stored(rest, spark, "pairs")
+            more = stored(confirmed(rest.where("tile is null").select("a", "b").distinct()), spark, "more-links")
             if not more.isEmpty():
                 parts = connected_components(parts.toDF("a", "b").union(more), spark)
+            unfinished = rest.where("tile is not null").select("tile").distinct()
+            if unfinished.isEmpty():
+                break
+            tiles = tiles.join(unfinished, "tile", "left_semi")
 
     named = (sets.select("set_id", "doc_id").join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
