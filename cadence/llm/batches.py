@@ -2,10 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
+
+PIECE_BYTES = 4 << 20
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes, so that what is made of one batch stays small too."""
+    for batch in batches:
+        step = max(1, len(batch) * PIECE_BYTES // max(batch.nbytes, PIECE_BYTES))
+        for at in range(0, len(batch), step):
+            yield batch.slice(at, step)
+        pa.default_memory_pool().release_unused()
+
+
+def with_columns(df: DataFrame, source: str, made: dict[str, str], convert: Callable[[pa.Array], list]) -> DataFrame:
+    """``df`` with columns made from ``source``: an Arrow array to a list of arrays.
+
+    Columns of the names in ``made`` (name to type) are replaced.  The others may have any name.
+    """
+    kept = [c for c in df.columns if c not in made]
+    sent = kept if source in kept else [*kept, source]
+    at, width = sent.index(source), len(kept)
+    names = [f"c{i}" for i in range(width + len(made))]
+
+    def run(batches):
+        for batch in pieces(batches):
+            new = [c if isinstance(c, pa.Array) else pa.array(c) for c in convert(batch.column(at))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], *new], names=names)
+
+    kinds = [*(df.schema[c].dataType for c in kept), *(DataType.fromDDL(kind) for kind in made.values())]
+    schema = StructType([StructField(n, k) for n, k in zip(names, kinds)])
+    return df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(sent)]).mapInArrow(run, schema).toDF(*kept, *made)
 
 
 def key_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:

@@ -18,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cadence.llm.batches import rows
+from cadence.llm.batches import with_columns
 from cadence.llm.texthash import mix, prefix_sums, range_hash, text_groups
 
 # How texts are split before merging: contractions, words, numbers, other signs, white space.
@@ -160,19 +159,6 @@ def _coder(tokens: tuple[bytes, ...], pattern: str) -> ByteBpe:
     return ByteBpe(tokens, pattern)
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind: str, convert) -> DataFrame:
-    """``df`` with column ``name`` made from ``source``, Arrow array to Arrow array."""
-    kept = [c for c in df.columns if c != name]
-
-    def run(batches):
-        for batch in batches:
-            columns = {c: batch.column(i) for i, c in enumerate(kept)}
-            yield rows(**columns, **{name: convert(batch.column(len(kept)))})
-
-    schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), f"`{name}` {kind}"])
-    return df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{source}`").alias("_source")).mapInArrow(run, schema)
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids`` (array of int; replaces a column of that name): the ids of the whole text.
 
@@ -180,10 +166,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", patte
     """
     tokens = tuple(read_ranks(ranks_path))
 
-    def convert(texts: pa.Array) -> pa.Array:
-        return _coder(tokens, pattern).encode_column(texts)
-
-    return _with_column(docs, text_col, "token_ids", "array<int>", convert)
+    return with_columns(docs, text_col, {"token_ids": "array<int>"}, lambda texts: [_coder(tokens, pattern).encode_column(texts)])
 
 
 def decode_tokens(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -193,7 +176,4 @@ def decode_tokens(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids",
     """
     tokens = tuple(read_ranks(ranks_path))
 
-    def convert(ids: pa.Array) -> pa.Array:
-        return _coder(tokens, pattern).decode_column(ids)
-
-    return _with_column(docs, ids_col, "decoded", "binary", convert)
+    return with_columns(docs, ids_col, {"decoded": "binary"}, lambda ids: [_coder(tokens, pattern).decode_column(ids)])

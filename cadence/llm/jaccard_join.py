@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components, stored
-from cadence.llm.batches import key_groups, rows
+from cadence.llm.batches import key_groups, pieces, rows
 from cadence.llm.texthash import mix, shingle_sets
 from cadence.operators.joins import bounded_broadcast
 
@@ -143,7 +143,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     signatures = Signatures(percent)
 
     def describe(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             found = [(_set_id(s), len(s), signatures.spare(s) if len(s) else 0, _histogram(s)) for s in shingle_sets(batch.column(1), words)]
             ids, sizes, spare, counts = zip(*found) if found else ([],) * 4
             yield rows(doc_id=batch.column(0), set_id=pa.array(ids, pa.int64()), size=pa.array(sizes, pa.int64()),
@@ -151,7 +151,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     def sign(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for batch in pieces(batches):
             keys, owners = [], []
             for features in shingle_sets(batch.column(0), words):
                 own = _set_id(features)
@@ -229,7 +229,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     def features(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for batch in pieces(batches):
             fresh = []  # rows may repeat with their id
             for own in batch.column(0).to_pylist():
                 fresh.append(own not in seen)

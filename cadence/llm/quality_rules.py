@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.batches import rows
+from cadence.llm.batches import pieces, rows, with_columns
 from cadence.llm.texthash import SPACE, mix, prefix_sums, range_hash, run_hashes, text_groups, word_hashes
 
 SYMBOLS = np.zeros(256, bool)
@@ -105,7 +105,7 @@ def rule_order(docs: DataFrame, text_col: str = "text", fraction: float = 0.01,
     Only one row per rule comes back.  With an empty sample the order is that of ``RULES``.
     """
     def measure(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             texts = _passing(batch.column(0), text_counts(batch.column(0)))
             for name, rejects in RULES.items():
                 began = time.perf_counter()
@@ -128,18 +128,14 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", sample_fraction
     """
     order = rule_order(docs, text_col, sample_fraction)
     made = {**dict.fromkeys(COUNTS, "long"), "base_failed": "boolean", "kept": "boolean"}
-    names = [c for c in docs.columns if c not in made]
-
-    def judge(batches):
-        for batch in batches:
-            texts = batch.column(len(names))
-            counts = text_counts(texts)
-            alive = _passing(texts, counts)
-            for name in order:
-                alive = [x for x in alive if not RULES[name](x[1], x[2])]
-            kept = np.zeros(len(texts), bool)
-            kept[[i for i, _, _ in alive]] = True
-            yield rows(**{c: batch.column(i) for i, c in enumerate(names)}, **counts, base_failed=_base_failed(counts), kept=kept)
-
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names), *(f"{c} {t}" for c, t in made.items())])
-    return docs.select(*[F.col(f"`{c}`") for c in names], F.col(f"`{text_col}`").alias("_text")).mapInArrow(judge, schema)
+
+    def judge(texts: pa.Array) -> list:
+        counts = text_counts(texts)
+        alive = _passing(texts, counts)
+        for name in order:
+            alive = [x for x in alive if not RULES[name](x[1], x[2])]
+        kept = np.zeros(len(texts), bool)
+        kept[[i for i, _, _ in alive]] = True
+        return [*counts.values(), _base_failed(counts), kept]
+
+    return with_columns(docs, text_col, made, judge)

@@ -23,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from cadence.llm.batches import key_groups, rows
+from cadence.llm.batches import key_groups, pieces, rows
 from cadence.llm.components import stored
 from cadence.llm.texthash import BASE, INVERSE, mix, powers, prefix_sums, range_hash, text_groups
 from cadence.operators.joins import bounded_broadcast
@@ -70,12 +71,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     spark = docs.sparkSession
     gram = max(1, length // 3)
     before = length - gram
-    keyed = docs.select("*", F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("_text_key"))
-    texts = keyed.select("_text_key", F.col(text_col).alias("_text")).where(F.octet_length("_text") >= length)
+    made = {"kept_bytes": BinaryType(), "n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType()}
+    names = [c for c in docs.columns if c not in made]
+    plain = [f"c{i}" for i in range(len(names))]  # so that the columns of docs may have any name
+    if text_col not in names:
+        raise ValueError(f"{text_col} is the name of a result column")
+    at_text = names.index(text_col)
+    keyed = docs.select(*[F.col(f"`{c}`").alias(p) for c, p in zip(names, plain)]).withColumn(
+        "_text_key", F.xxhash64(F.coalesce(plain[at_text], F.lit(""))))
+    texts = keyed.select("_text_key", F.col(plain[at_text]).alias("_text")).where(F.octet_length("_text") >= length)
 
     def sample(batches):
         seen: Counter[int] = Counter()
-        for batch in batches:
+        for batch in pieces(batches):
             fresh = []  # two copies of a text tell as much as a thousand
             for key in batch.column(0).to_pylist():
                 seen[key] += 1
@@ -110,7 +118,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
             yield rows(gram=grams[keep], text_key=keys[keep], place=places[keep], repeats=repeats[keep], closer=closer[keep])
 
     def surroundings(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             grams, places, repeats = (batch.column(i) for i in (2, 3, 4))
             for row, (key, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())):
                 at = grams.offsets[row].as_py(), grams.offsets[row + 1].as_py()
@@ -145,25 +153,24 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
                 yield rows(text_key=keys[own], start=begin + step[edge], end=begin + last + length)
 
     def cut(batches):
-        for batch in batches:
-            table = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-            texts = table[text_col].cast(pa.binary()).to_pylist()
+        for batch in pieces(batches):
+            texts = batch.column(at_text).cast(pa.binary()).to_pylist()
             kept, counts = [], []
-            for text, spans in zip(texts, table.pop("_spans").to_pylist()):
-                text, pieces, done, removed, runs = text or b"", [], 0, 0, 0
+            for text, spans in zip(texts, batch.column(len(plain)).to_pylist()):
+                text, parts, done, removed, runs = text or b"", [], 0, 0, 0
                 for span in sorted((s["start"], s["end"]) for s in spans or ()):
                     if span[0] > done or not runs:
-                        pieces.append(text[done:span[0]])
+                        parts.append(text[done:span[0]])
                         runs += 1
                         removed += span[1] - span[0]
                     else:
                         removed += max(0, span[1] - done)
                     done = max(done, span[1])
-                pieces.append(text[done:])
-                kept.append(b"".join(pieces))
+                parts.append(text[done:])
+                kept.append(b"".join(parts))
                 counts.append((len(text), removed, runs))
             sizes = np.array(counts, np.int64).reshape(-1, 3)
-            yield rows(**table, kept_bytes=pa.array(kept, pa.binary()), n_bytes=sizes[:, 0], n_removed=sizes[:, 1], n_spans=sizes[:, 2])
+            yield rows(**dict(zip(plain, batch.columns)), kept_bytes=pa.array(kept, pa.binary()), n_bytes=sizes[:, 0], n_removed=sizes[:, 1], n_spans=sizes[:, 2])
 
     places = stored(
         texts.mapInArrow(sample, "gram long, around long, text_key long, place long")
@@ -182,10 +189,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     whole = places.where("repeats").select("text_key", F.greatest(at - before, F.lit(0)).alias("start"), (at + reach).alias("end"))
     spans = (whole.where(F.col("end") - F.col("start") >= length).union(edges)
              .groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
-    made = ("kept_bytes", "n_bytes", "n_removed", "n_spans")
-    kept = keyed.drop(*made)
-    names = [c for c in kept.columns if c != "_text_key"]
-    schema = ", ".join([*(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in names),
-                        "kept_bytes binary, n_bytes long, n_removed long, n_spans long"])
-    return (kept.join(spans, F.col("_text_key") == F.col("text_key"), "left").select(*[F.col(f"`{c}`") for c in names], "_spans")
-            .mapInArrow(cut, schema))
+    schema = StructType([*(StructField(p, docs.schema[c].dataType) for c, p in zip(names, plain)),
+                         *(StructField(c, kind) for c, kind in made.items())])
+    return (keyed.join(spans, F.col("_text_key") == F.col("text_key"), "left").select(*plain, "_spans")
+            .mapInArrow(cut, schema).toDF(*names, *made))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.batches import rows
+from cadence.llm.batches import pieces, rows
 from cadence.llm.byte_bpe import take_runs
 from cadence.llm.texthash import SPACE, mix, prefix_sums, range_hash, text_groups
 
@@ -117,7 +117,7 @@ def encode_words(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     closing = [] if end_id is None else [end_id]
 
     def encode(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             yield rows(id=batch.column(0), token_ids=_coder(definition).encode_column(batch.column(1)))
 
     kind = docs.schema[id_col].dataType.simpleString()

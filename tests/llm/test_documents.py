@@ -19,7 +19,8 @@ from cadence.llm.sharding import shuffle_into_shards
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 # Names that the operators also use for their own columns.
-SCHEMA = "doc_id long, text string, kept string, token_ids string, shard string, tokens long, n_bytes string"
+SCHEMA = ("doc_id long, text string, kept string, token_ids string, shard string, tokens long, n_bytes string, "
+          "_source string, _text string, text_key string, _text_key string, _spans string")
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    return spark.createDataFrame([(i, t, "x", "x", "x", 1, "x") for i, t in enumerate(texts)], SCHEMA).repartition(5)
+    return spark.createDataFrame([(i, t, "x", "x", "x", 1, *["x"] * 6) for i, t in enumerate(texts)], SCHEMA).repartition(5)
 
 
 def test_encoding_equals_the_reference_encoder_and_decodes_exactly(docs):
