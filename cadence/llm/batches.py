@@ -6,13 +6,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 PIECE_BYTES = 4 << 20
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of a few megabytes, so that neither side holds large ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PIECE_BYTES))
+
+
 def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes, so that what is made of one batch stays small too."""
     for batch in batches:
@@ -27,6 +32,7 @@ def with_columns(df: DataFrame, source: str, made: dict[str, str], convert: Call
 
     Columns of the names in ``made`` (name to type) are replaced.  The others may have any name.
     """
+    small_batches(df.sparkSession)
     kept = [c for c in df.columns if c not in made]
     sent = kept if source in kept else [*kept, source]
     at, width = sent.index(source), len(kept)

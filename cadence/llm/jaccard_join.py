@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components, stored
-from cadence.llm.batches import key_groups, pieces, rows
+from cadence.llm.batches import key_groups, pieces, rows, small_batches
 from cadence.llm.texthash import mix, shingle_sets
 from cadence.operators.joins import bounded_broadcast
 
@@ -138,6 +138,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     never names a class that has another id.  Other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signatures = Signatures(percent)

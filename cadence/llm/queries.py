@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.byte_bpe import decode_tokens, encode_texts
+from cadence.llm.components import stored
 from cadence.llm.hard_negatives import mine_hard_negatives
 from cadence.llm.html_text import extract_main_text
 from cadence.llm.jaccard_join import jaccard_classes
@@ -87,7 +88,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "warc")
     write_archives(_table(spark, folder, "pages"), f"{out}/archives")
     build_index(spark, f"{out}/archives", f"{out}/index")
-    read = read_payloads(all_captures(spark, f"{out}/index"), f"{out}/archives").withColumn("own_bytes", F.octet_length("payload").cast("long")).drop("payload")
+    read = read_payloads(all_captures(spark, f"{out}/index")).withColumn("own_bytes", F.octet_length("payload").cast("long")).drop("payload")
+    read = stored(read, spark, "payload-sizes")
     original = read.where("record_type = 'response'").groupBy("digest").agg(F.max("own_bytes").alias("payload_bytes"))
     return read.join(original, "digest").select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 

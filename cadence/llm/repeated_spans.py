@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from cadence.llm.batches import key_groups, pieces, rows
+from cadence.llm.batches import key_groups, pieces, rows, small_batches
 from cadence.llm.components import stored
 from cadence.llm.texthash import BASE, INVERSE, mix, powers, prefix_sums, range_hash, text_groups
 from cadence.operators.joins import bounded_broadcast
@@ -69,6 +69,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     empty; texts shorter than ``length`` stay whole.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     gram = max(1, length // 3)
     before = length - gram
     made = {"kept_bytes": BinaryType(), "n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType()}

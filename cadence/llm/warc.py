@@ -4,24 +4,27 @@ Pages with equal payloads are stored once: the smallest page id is the response,
 revisits that refer to it.  Spark's text writer puts the records into archive files, with the
 record separator as its line separator, so archives can lie in any store that Spark writes to.
 The capture index is sorted by URL key (host reversed) and packed into compressed blocks; a
-sparse directory holds each block's first key.  A lookup searches the directory, then a block.
-Payloads are cut out of archive files that a task loads whole.
+sparse directory holds each block's first key.  A lookup searches the directory, then a block,
+and then reads the captures' byte ranges; no archive file is ever loaded whole.
 """
 
 from __future__ import annotations
 
 import base64
+import io
 import json
 import zlib
 from bisect import bisect_left, bisect_right
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cadence.llm.batches import rows
+from cadence.llm.batches import PIECE_BYTES, rows, small_batches
+from cadence.llm.components import stored
 from cadence.operators.joins import bounded_broadcast
 
 SEPARATOR = "\r\n\r\n"
@@ -71,15 +74,17 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     A null payload is empty.  Payloads of at least ``revisit_bytes`` are stored once.  Repeated
     rows of the smallest id are all responses; a page without id can only be a revisit if
-    another page has one.  Other columns are ignored.  An archive holds ``file_pages`` pages at most,
-    as it is read as a whole by one task.
+    another page has one.  Other columns are ignored.  An archive holds ``file_pages`` pages at most.
     """
+    spark = pages.sparkSession
+    small_batches(spark)
     pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                          F.encode(F.coalesce(html_col, F.lit("")), "utf-8").alias("payload"))
     pages = pages.withColumn("sha", F.unhex(F.sha1("payload")))
     # only digests that occur more than once need a look at other pages
     shared = pages.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pages = pages.join(shared, "sha", "left")
+    # stored and small, they go to the pages; the pages stay where they are
+    pages = pages.join(bounded_broadcast(stored(shared, spark, "shared-digests")), "sha", "left")
 
     def render(batches):
         for batch in batches:
@@ -94,7 +99,30 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("path", "content")
+    """Names of the archive files; their content isn't read."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("path")
+
+
+def _open(path: str) -> io.BufferedReader:
+    """An archive file in any store that Arrow knows, for reading from any position."""
+    scheme, _, rest = path.partition(":")
+    system, name = fs.FileSystem.from_uri(f"{scheme}://{rest}" if rest[:1] == "/" != rest[1:2] else path)
+    return io.BufferedReader(system.open_input_file(name), 1 << 16)
+
+
+def _records(path: str):
+    """Headers, start and length of each record of an archive; only the headers are looked at."""
+    with _open(path) as file:
+        at = 0
+        while head := file.readline():
+            lines = [head]
+            while (line := file.readline()) != b"\r\n":
+                lines.append(line)
+            headers = _headers(b"".join(lines).removesuffix(b"\r\n"))
+            length = sum(map(len, lines)) + 2 + int(headers["Content-Length"])
+            yield headers, at, length
+            at += length + len(SEPARATOR)
+            file.seek(at)
 
 
 def build_index(spark: SparkSession, archives: str, index: str) -> None:
@@ -105,16 +133,12 @@ def build_index(spark: SparkSession, archives: str, index: str) -> None:
     """
     def scan(batches):
         for batch in batches:
-            for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, at, found = content.as_py(), 0, []
-                while at < len(data):
-                    end = data.index(b"\r\n\r\n", at)
-                    head = _headers(data[at:end])
-                    length = end + 4 + int(head["Content-Length"]) - at
+            for file in batch.column(0).to_pylist():
+                found = []
+                for head, at, length in _records(file):
                     url = head.get("WARC-Target-URI")
                     found.append((url_key(url), url, _page_id(head["WARC-Record-ID"]), head["WARC-Payload-Digest"][5:],
                                   head["WARC-Type"], _page_id(head.get("WARC-Refers-To")), file, at, length))
-                    at += length + len(SEPARATOR)
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), CAPTURE.types)], schema=CAPTURE)
 
@@ -126,7 +150,7 @@ def build_index(spark: SparkSession, archives: str, index: str) -> None:
                 yield rows(first=part.column(0)[:1], last=part.column(0)[len(part) - 1:],
                            lines=pa.array([zlib.compress(lines.encode())], pa.binary()))
 
-    captures = _archives(spark, archives).mapInArrow(scan, from_arrow_schema(CAPTURE)).sort("key", "page_id", "file", "start")
+    captures = stored(_archives(spark, archives).mapInArrow(scan, from_arrow_schema(CAPTURE)), spark, "captures").sort("key", "page_id", "file", "start")
     blocks = captures.mapInArrow(pack, "first string, last string, lines binary").withColumn("block", F.monotonically_increasing_id())
     blocks.write.parquet(f"{index}/blocks")
     spark.read.parquet(f"{index}/blocks").select("block", "first", "last").write.parquet(f"{index}/directory")
@@ -160,21 +184,36 @@ def all_captures(spark: SparkSession, index: str) -> DataFrame:
     return _captures(spark.read.parquet(f"{index}/blocks"))
 
 
-def read_payloads(captures: DataFrame, archives: str) -> DataFrame:
+def read_payloads(captures: DataFrame, tasks: int | None = None) -> DataFrame:
     """Read the captures' byte ranges: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``digest`` and ``payload``.
 
-    A revisit's payload is empty here; it is that of the response with the same digest.
+    Each task opens its archive files and reads the ranges in their order; ``tasks`` defaults to
+    the session's shuffle partitions.  A revisit's payload is empty here; it is that of the response with
+    the same digest.
     """
-    fields = ["start", "length", "page_id", "url", "record_type", "refers_to", "digest"]
-    ranges = bounded_broadcast(captures.groupBy("file").agg(F.collect_list(F.struct(*fields)).alias("ranges")))
+    spark = captures.sparkSession
+    small_batches(spark)
+    names = ["page_id", "url", "record_type", "refers_to", "digest"]
 
-    def cut(batches):
+    def read(batches):
+        name, file = None, None
         for batch in batches:
-            for content, ranges in zip(batch.column(0), batch.column(1)):
-                data, found = content.as_py(), ranges.as_py()
-                payloads = [data[r["start"]:r["start"] + r["length"]].split(b"\r\n\r\n", 2)[2] for r in found]
-                yield rows(**{c: pa.array([r[c] for r in found], CAPTURE.field(c).type) for c in fields[2:]},
-                           payload=pa.array(payloads, pa.binary()))
-
-    return (_archives(captures.sparkSession, archives).join(ranges, F.col("path") == F.col("file")).select("content", "ranges")
-            .mapInArrow(cut, "page_id long, url string, record_type string, refers_to long, digest string, payload binary"))
+            found, held, first = [], 0, 0
+            for row, (path, start, length) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(3)))):
+                if path != name:
+                    if file:
+                        file.close()
+                    name, file = path, _open(path)
+                file.seek(start)
+                found.append(file.read(length).split(b"\r\n\r\n", 2)[2])
+                held += len(found[-1])
+                if held > PIECE_BYTES or row == len(batch) - 1:
+                    part = batch.slice(first, len(found))
+                    yield rows(**{c: part.column(3 + i) for i, c in enumerate(names)}, payload=pa.array(found, pa.binary()))
+                    found, held, first = [], 0, row + 1
+        if file:
+            file.close()
+
+    dealt = captures.select("file", "start", "length", *names).repartition(tasks or int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
+    return dealt.sortWithinPartitions("file", "start").mapInArrow(
+        read, "page_id long, url string, record_type string, refers_to long, digest string, payload binary")

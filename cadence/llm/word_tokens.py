@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.batches import pieces, rows
+from cadence.llm.batches import pieces, rows, small_batches
 from cadence.llm.byte_bpe import take_runs
 from cadence.llm.texthash import SPACE, mix, prefix_sums, range_hash, text_groups
 
@@ -113,6 +113,7 @@ def encode_words(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     ``tokenizer_path`` is a tokenizer's JSON file; it must be one that drops white space.  A null text
     counts as empty.  Other columns of ``docs`` are ignored.
     """
+    small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     closing = [] if end_id is None else [end_id]
 

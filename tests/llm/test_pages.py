@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import json
 
 import numpy as np
@@ -21,7 +22,7 @@ def test_archives_round_trip_through_the_index(spark, tmp_root):
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     write_archives(df, f"{tmp_root}/a", file_pages=2)
     build_index(spark, f"{tmp_root}/a", f"{tmp_root}/i")
-    rows = {r.page_id: r for r in read_payloads(all_captures(spark, f"{tmp_root}/i"), f"{tmp_root}/a").collect()}
+    rows = {r.page_id: r for r in read_payloads(all_captures(spark, f"{tmp_root}/i")).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in rows.items()} == {
         1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("response", None), 5: ("revisit", 2)}
     for i, url, html in pages:
@@ -33,6 +34,23 @@ def test_archives_round_trip_through_the_index(spark, tmp_root):
     assert find_captures(spark, f"{tmp_root}/i", ["https://none.example/"]).count() == 0
 
 
+def test_one_capture_is_read_from_an_archive_too_large_to_load(spark, tmp_root):
+    pages = spark.createDataFrame([(i, f"https://a.example/{i}", f"page {i}") for i in range(50)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{tmp_root}/a")
+    build_index(spark, f"{tmp_root}/a", f"{tmp_root}/i")
+    for name in os.listdir(f"{tmp_root}/a"):
+        if name.endswith(".txt"):
+            os.truncate(f"{tmp_root}/a/{name}", 3 << 30)  # a hole at the end, which takes no space
+    captures = find_captures(spark, f"{tmp_root}/i", ["https://a.example/7"])
+    assert [bytes(r.payload) for r in read_payloads(captures).collect()] == [b"page 7"]
+
+
+def test_a_table_without_pages_makes_empty_archives(spark, tmp_root):
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_root}/a")
+    build_index(spark, f"{tmp_root}/a", f"{tmp_root}/i")
+    assert read_payloads(all_captures(spark, f"{tmp_root}/i")).count() == 0
+
+
 def test_template_menus_and_comments_are_left_out(spark):
     def page(body):
         return f"<html><body><div class=top>Our site</div>{body}<div class=end>Imprint</div></body></html>"
