@@ -1,11 +1,12 @@
 """Main text of web pages by deducing each site's template.
 
 Pages of one host are filled-in copies of a template.  Markup and text runs are tokens, told
-apart by their place in the page.  Tokens with the same occurrence vector over the host's pages
-form an equivalence class.  A text run in the class of the markup around it is there whenever
-that markup is, so it belongs to the template; classes nest as their markup does.  What is left
+apart by their place in the page.  Tokens with the same occurrence vector, that is, on the same of
+the host's pages, form an equivalence class.  A text run in the class of the markup around it is there
+whenever that markup is, so it belongs to the template, however many other runs the markup holds;
+classes nest as their markup does.  What is left
 are the slots that pages fill in, and the slots of the article make up the text.  Occurrence
-vectors are only compared, so a sum of hashes of pages and counts stands for each, added up by
+vectors are only compared, so a sum of hashes of pages stands for each, added up by
 Spark without bringing a host's pages together.  Pages with the same text outside menus and the
 like are copies of one page, and tell nothing about a template.
 """
@@ -28,7 +29,7 @@ from cadence.operators.joins import bounded_broadcast
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|xmp)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?[a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-_MARKS = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_MARKS = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -39,6 +40,12 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
     disqus footer gdpr login menu nav navbar navigation newsletter notice notices pagination popup promo related respond search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split())
 HEADER_WORDS = frozenset(("header", "masthead"))  # the head of a page, but not that of an article
+# In an article such words are often its subject, as in "related-work" or "social-history".  There they count only in names
+# made of them and of words for layout, in an id only those for comments, and never on headings and paragraphs.
+LAYOUT_WORDS = frozenset("""area articles bar block body bottom box button buttons container content footer form group header icons inline inner item items
+    left links list main outer panel post posts right section slot stories thread title top unit wrap wrapper""".split())
+COMMENT_WORDS = frozenset("comment comments disqus respond".split())
+OWN_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 FRAMES = frozenset("html body main article".split())  # never aside by a word: it tells how the page is laid out
 
 
@@ -61,6 +68,16 @@ def _wrappers(runs: list[tuple[str, str, int, tuple[int, ...]]], heads: dict[str
     return () if held[()] else max(sorted(x for x in heads["form"] if len(x) == 1), key=held.__getitem__, default=())
 
 
+def _aside_in_article(tag: str, marks: list[tuple[str, str]]) -> bool:
+    """Whether the marks of an element within an article say that it isn't part of the text."""
+    for kind, value in marks if tag not in OWN_TAGS else ():
+        for name in value.strip("\"'").split():
+            words = {w.lower() for w in _WORDS.findall(name)}
+            if not words.isdisjoint(COMMENT_WORDS if kind.lower() == "id" else ASIDE_WORDS) and words <= ASIDE_WORDS | LAYOUT_WORDS:
+                return True
+    return False
+
+
 def text_runs(html: str) -> list[tuple[str, str, int]]:
     """The blocks of a page with text: place in the markup, text, and 0 aside, 1 elsewhere, 2 in main, 3 in an article, 4 in one in main."""
     stack: list[tuple[str, str, int, tuple[int, ...]]] = [("", "", 1, ())]  # last: the forms and marked elements around
@@ -96,14 +113,19 @@ def text_runs(html: str) -> list[tuple[str, str, int]]:
                     if depth >= len(stack) or stack[depth][0] in BLOCKS:
                         break
             _, path, role, around = stack[-1]
-            marks = " ".join(_MARKS.findall(token[3])) if "=" in token[3] else ""
+            found = _MARKS.findall(token[3]) if "=" in token[3] else []
+            marks = " ".join([value for _, value in found])
             if tag in ASIDE_TAGS or role == 1 and tag == "header":
                 role = 0
             elif role and (marks or tag in heads):
                 words = {w.lower() for w in _WORDS.findall(marks)}
                 article, before = tag == "article" or "articleBody" in marks, role
-                if tag == "form" or not (ASIDE_WORDS.isdisjoint(words) and (role != 1 or HEADER_WORDS.isdisjoint(words))) and (
-                        role >= 3 or not article and tag not in FRAMES):  # an article in an article may be a comment
+                if role >= 3:  # an article in an article may be a comment
+                    aside = _aside_in_article(tag, found)
+                else:
+                    aside = not article and tag not in FRAMES and not (
+                        ASIDE_WORDS.isdisjoint(words) and (role != 1 or HEADER_WORDS.isdisjoint(words)))
+                if tag == "form" or aside:
                     around = (*around, token.start())
                 elif article:
                     role = {1: 3, 2: 4}.get(role, role)
@@ -145,10 +167,9 @@ def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
                 if host and html:
                     runs = text_runs(html)
                     page = str(_code(*[text for _, text, role in runs if role]))
-                    runs = [(_code(path), _code(path, text)) for path, text, _ in runs]
-                    places = Counter(place for place, _ in runs)
-                    found += [(host, place, 0, _code(page, str(n)) & 0xFFFFFFFF) for place, n in places.items()]
-                    found += [(host, place, run, _code(page, str(n)) & 0xFFFFFFFF) for (place, run), n in Counter(runs).items()]
+                    runs, seen = {(_code(path), _code(path, text)) for path, text, _ in runs}, _code(page) & 0xFFFFFFFF
+                    found += [(host, place, 0, seen) for place in {place for place, _ in runs}]
+                    found += [(host, place, run, seen) for place, run in runs]
             if found:
                 host, place, run, seen = zip(*found)
                 yield rows(host=pa.array(host), place=pa.array(place), run=pa.array(run), seen=pa.array(seen))

@@ -81,6 +81,25 @@ def test_an_article_survives_the_marks_of_what_wraps_it():
     assert text("<div class=menu>Home</div>") == []
 
 
+def test_an_article_keeps_what_it_names_like_a_menu():
+    own = """<h2 id="related-work">Related work</h2><h2 id="binary-search">Binary search</h2><section id="search"><p>How to search</p></section>
+        <p class="social-history">Social history</p><div class="newsletter-history">Letters</div><h3 class="comments">On comments</h3>"""
+    other = """<div class="related-posts">Read on</div><div id="comments">Nice</div><ul class="comment-list"><li>Great</ul>
+        <div class="post share-buttons">Share</div><section id="respond">Reply</section><div class="ad">Buy</div>"""
+    kept = [text for _, text, role in text_runs(f"<article>{own}{other}</article>") if role]
+    assert kept == ["Related work", "Binary search", "How to search", "Social history", "Letters", "On comments"]
+
+
+def test_menus_go_by_deduction_alone(spark):
+    """Made-up pages of one site whose menus have no telling tag or name."""
+    def page(i):
+        return (f"<body><div class=x1><div>Start</div><div>All news</div></div><div class=x2><div>Title {i}</div><div>Text {i} of the page</div></div>"
+                "<div class=x3><div>Imprint</div><div>Contact</div></div></body>")
+
+    df = spark.createDataFrame([(i, f"http://one.example/{i}", page(i)) for i in range(40)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(df).collect()} == {i: f"Title {i}\nText {i} of the page" for i in range(40)}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     def page(i, menu):
         return f"<body><ul class=menu><li>{menu}</ul><div id=post-{i}><h2>Title {i}</h2><p>Text {i}</div><div class=end>Imprint</div></body>"
