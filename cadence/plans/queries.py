@@ -9,11 +9,13 @@ Parquet) and returns a lazy DataFrame.  They are thin: the work lives in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import check_primary_key, count_nulls, count_orphans, count_too_long, union_batches
-from cadence.plans import jobs, reports, serving, star
+from cadence.plans import audience, catalogue, jobs, reports, serving, star
 from cadence.plans.inputs import Inputs
 
 
@@ -221,6 +223,50 @@ def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
                                      F.try_divide("songs_played", "catalogue_songs").alias("share"))
 
 
+# ---------------------------------------------------------------------------
+# Listeners and artists
+
+CHURN_SNAPSHOTS = (dt.date(2026, 12, 27), dt.date(2027, 1, 10))
+
+
+def users_history_build(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension with history: one row per period with the same name, gender and level."""
+    i = _in(spark, root)
+    return audience.users_history(i.activity_log, i.known_users)
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first play, listeners who came back in each later week."""
+    return audience.listener_retention(_in(spark, root).activity_log)
+
+
+def peak_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the most songs playing at one moment, and when."""
+    return audience.peak_streams(_in(spark, root).activity_log)
+
+
+def song_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """Per song played: plays, thumbs up, thumbs down and playlist additions."""
+    return audience.song_feedback(_in(spark, root).activity_log)
+
+
+def churn_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and snapshot: two weeks of behaviour, and whether they cancelled in the next two."""
+    return audience.churn_features(_in(spark, root).activity_log, CHURN_SNAPSHOTS)
+
+
+def unmatched_songs_resolve(spark: SparkSession, root: str) -> DataFrame:
+    """Songs played but not in the catalogue, resolved where only case, form or outer spaces differ."""
+    i = _in(spark, root)
+    return catalogue.unmatched_songs(i.activity_log, i.song_records)
+
+
+def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, paying listeners' subscriptions split over the artists they played."""
+    i = _in(spark, root)
+    return catalogue.artist_payout_shares(i.activity_log, i.song_records)
+
+
 # ---------------------------------------------------------------------------
 # Quality
 

@@ -333,3 +333,26 @@ def songplays_three_key_literal(events: DataFrame, song_records: DataFrame,
     """Daily fact in the literal layout: title and artist text in the id columns."""
     rows = three_key_rows(events, song_records, literal=True)
     return dense_sequence(rows, "songplay_id", LITERAL_ORDER, start).select(*FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# One wide table
+
+def songplays_flat(events: DataFrame, song_records: DataFrame, known_users: DataFrame) -> DataFrame:
+    """Every play with its user, song, artist and calendar attributes; ``level`` is that of the play.
+
+    Each dimension has one row per key, so no play is multiplied; a play without a dimension row
+    keeps nulls.  The calendar parts come from the play's own time, which the time dimension
+    derives them from too, so that needs no join.
+    """
+    people = ["first_name", "last_name", "gender"]
+    users = first_per_key(users_upsert_level(events, known_users), ["user_id"], people, people)
+    songs = songs_first_per_id(song_records).select("song_id", "title", F.col("year").alias("song_year"), "duration")
+    artists = artists_first_per_id(song_records).select(
+        "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
+    parts = calendar_parts("_ts")
+    facts = first_match_rows(events, song_records)
+    wide = facts.join(songs, "song_id", "left").join(artists, "artist_id", "left").join(users, "user_id", "left")
+    return wide.select(
+        "start_time", "user_id", *people, "level", "song_id", "title", "song_year", "duration", "artist_id", "artist_name",
+        "artist_location", "session_id", "location", *[parts[c].alias(c) for c in ("year", "month", "day", "hour", "weekday")])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
-from cadence.plans import exports, queries
+from cadence.plans import exports, privacy, queries
 
 
 def bag(df, *leave_out: str) -> Counter:
@@ -22,3 +23,44 @@ def test_a_second_append_repeats_the_rows_with_new_ids(spark, data_dir):
     once, twice = queries.songplays_title_artist(spark, root), exports.songplays_append_load(spark, root)
     assert bag(twice, "songplay_id") == bag(once.unionByName(once), "songplay_id")
     assert sorted(r[0] for r in twice.select("songplay_id").collect()) == list(range(2 * once.count()))
+
+
+def test_wide_plays_are_the_facts_with_their_dimension_rows(spark, data_dir, tmp_root):
+    root = str(data_dir / "sf0.001")
+    facts = queries.songplays_first_match(spark, root)
+    users = {r.user_id: r for r in queries.users_upsert_level(spark, root).collect()}
+    songs = {r.song_id: r for r in queries.songs_first_per_id(spark, root).collect()}
+    artists = {r.artist_id: r for r in queries.artists_first_per_id(spark, root).collect()}
+    times = {r.start_time: r for r in queries.time_with_day_monday(spark, root).collect()}
+
+    def values(row, *names):
+        return tuple(getattr(row, n) if row else None for n in names)
+
+    expected = Counter(
+        (f.start_time, f.user_id, *values(users.get(f.user_id), "first_name", "last_name", "gender"), f.level, f.song_id,
+         *values(songs.get(f.song_id), "title", "year", "duration"), f.artist_id,
+         *values(artists.get(f.artist_id), "name", "location"), f.session_id, f.location,
+         *values(times[f.start_time], "year", "month", "day", "hour", "weekday")) for f in facts.collect())
+    for _ in range(2):  # a rerun replaces the table
+        assert bag(exports.songplays_flat_build(spark, root, f"{tmp_root}/flat")) == expected
+
+
+def test_user_exports_hold_every_row_and_are_replaced(spark, tmp_root):
+    # made-up rows for the test
+    log = spark.createDataFrame([("1", "a\n", None), ("1", "a\n", None), ("2", "b", 1.5), ("", "c", 2.0), (None, "d", 3.0)],
+                                "userId string, `odd.name` string, value double")
+    known = spark.createDataFrame([(2, "B"), (3, "C")], "user_id long, name string")
+    asked = spark.createDataFrame([(1,), (1,), (2,), (None,)], "user_id int")
+    tables = {"log": (log, "userId"), "known": (known, "user_id")}
+    counts = {(1, "log", 2), (1, "known", 0), (2, "log", 1), (2, "known", 1)}
+    assert {tuple(r) for r in privacy.export_users(asked, tables, tmp_root).collect()} == counts
+
+    def held(user):
+        lines = [json.loads(r.value) for r in spark.read.text(f"{tmp_root}/user_id={user}").collect()]
+        return [line["row"] for line in lines if line["row"] and line["table"] == "log"]
+
+    assert held(1) == [{"userId": "1", "odd.name": "a\n", "value": None}] * 2
+    tables["log"] = (log.where("userId = '2'"), "userId")
+    again = privacy.export_users(asked.where("user_id = 1"), tables, tmp_root)
+    assert {tuple(r) for r in again.collect()} == {(1, "log", 0), (1, "known", 0)}
+    assert held(1) == [] and len(held(2)) == 1
