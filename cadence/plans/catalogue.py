@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cadence.functions import utc_date
-from cadence.operators import first_match_lookup
 from cadence.plans import star
 from cadence.plans.audience import distinct_events
 
@@ -53,8 +52,7 @@ def artist_payout_shares(events: DataFrame, song_records: DataFrame) -> DataFram
     day = utc_date("ts")
     texts = paid.groupBy(F.year(day).alias("year"), F.month(day).alias("month"), "userId", "song", "artist", "length").agg(
         F.count(F.lit(1)).alias("plays"))
-    lookup = first_match_lookup(star.song_artist_lookup(song_records), ["title", "artist_name", "duration"],
-                                ["song_id", "artist_id"], ["song_id"])
+    lookup = star.first_song_lookup(song_records)
     same = ((F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name"))
             & (F.col("length") == F.col("duration")))
     per_artist = (texts.join(lookup, same, "left").groupBy("year", "month", "userId", "artist_id")

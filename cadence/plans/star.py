@@ -238,15 +238,19 @@ def songplays_title_join(events: DataFrame, song_records: DataFrame,
     return surrogate_unique(rows, "songplay_id").select(*FACT_COLUMNS, "year", "month")
 
 
-def first_match_rows(events: DataFrame, song_records: DataFrame) -> DataFrame:
+def first_song_lookup(song_records: DataFrame) -> DataFrame:
+    """Song and artist ids per title, artist name and duration: those of the smallest song id."""
+    return first_match_lookup(song_artist_lookup(song_records), ["title", "artist_name", "duration"],
+                              ["song_id", "artist_id"], ["song_id"])
+
+
+def first_match_rows(events: DataFrame, song_records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Relational fact rows without ids: one per play, ids of the smallest matching song.
 
     Keeps the ordering columns (``ts``, ``itemInSession``, ``userId``) needed to
-    number the rows.
+    number the rows, and the events' columns in ``carry``.
     """
-    lookup = first_match_lookup(song_artist_lookup(song_records),
-                                ["title", "artist_name", "duration"],
-                                ["song_id", "artist_id"], ["song_id"])
+    lookup = first_song_lookup(song_records)
     lookup = lookup.select(F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
                            F.col("duration").alias("_duration"),
                            F.col("song_id").alias("_song_id"), F.col("artist_id").alias("_artist_id"))
@@ -256,7 +260,7 @@ def first_match_rows(events: DataFrame, song_records: DataFrame) -> DataFrame:
     return joined.select(*_fact_select(epoch_ms_to_timestamp("ts"), F.col("_song_id"),
                                        F.col("_artist_id")),
                          F.col("ts").alias("_ts"), F.col("sessionId").alias("_session"),
-                         F.col("itemInSession").alias("_item"), F.col("userId").alias("_user"))
+                         F.col("itemInSession").alias("_item"), F.col("userId").alias("_user"), *carry)
 
 
 # Event order of plays; the remaining columns only break ties between different rows,

@@ -7,7 +7,9 @@ import uuid
 
 import pytest
 
+from cadence.plans import late_songs
 from cadence.sources import DAILY_TABLES, WAREHOUSE_TABLES, Store
+from tests.test_edge_cases import DAY, events_df, songs_df
 
 
 def new_store(spark, tmp_root, tables):
@@ -140,3 +142,22 @@ def test_a_replacement_that_stops_midway_keeps_the_rows_and_tables_can_be_reset(
     assert store.count("users") == 8
     store.reset()
     assert store.count("users") == 0
+
+
+def test_late_songs_are_filled_in_once(spark, tmp_root):
+    songs = songs_df(spark, [dict(song_id="SO5"), dict(song_id="SO1", title="U")])
+    log = events_df(spark, [dict(song="T", artist="A", length=100.0, ts=DAY), dict(song="U", artist="A", length=100.0, ts=DAY + 1),
+                            dict(song="?", artist="A", length=100.0, ts=DAY + 40 * 86_400_000), dict(ts=DAY + 2)])
+    store = new_store(spark, tmp_root, late_songs.TABLES)
+    late_songs.load_plays(store, log, songs.where("song_id = 'SO5'"))
+    late_songs.load_plays(store, log, songs.where("song_id = 'SO5'"))
+
+    def facts():
+        return [(r.songplay_id, r.song_id) for r in store.read("songplays").orderBy("songplay_id").collect()]
+
+    first = ["SO5", None, None, None]
+    assert facts() == list(enumerate(first * 2, 1))
+    more = songs.unionByName(songs_df(spark, [dict(song_id="SO0")]))  # a smaller id for a fact that has one
+    for _ in range(2):
+        late_songs.fill_late_songs(store, more)
+        assert facts() == list(enumerate(["SO5", "SO1", None, None] * 2, 1))
