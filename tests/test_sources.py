@@ -260,3 +260,15 @@ def test_failed_database_export_leaves_the_earlier_rows(spark):
     assert spark.read.jdbc(url, "plays").count() == 2
     tables = spark.read.format("jdbc").option("url", url).option("query", "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").load()
     assert [r[0] for r in tables.collect()] == ["PLAYS"]
+
+
+def test_many_folders_get_one_file_each(spark, tmp_root):
+    import glob
+    from cadence.sources import scan_parquet, write_partitioned
+    rows = [(i, year, artist) for i in range(20) for year in (0, 1999, None) for artist in ("A/B: 1%", "ÄR=2", " x", None)]
+    df = spark.createDataFrame(rows, "n long, year int, artist string").repartition(5)
+    for part in (df, df.where("n < 10")):
+        write_partitioned(part, f"{tmp_root}/many", ["year", "artist"], many_folders=True)
+    back = scan_parquet(spark, f"{tmp_root}/many", df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.where("n < 10").collect()))
+    assert len(glob.glob(f"{tmp_root}/many/*/*/*.parquet")) == 12 and glob.glob(f"{tmp_root}/many/_SUCCESS")
