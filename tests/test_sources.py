@@ -262,6 +262,27 @@ def test_failed_database_export_leaves_the_earlier_rows(spark):
     assert [r[0] for r in tables.collect()] == ["PLAYS"]
 
 
+def test_small_files_are_listed_and_read_by_tasks(spark, tmp_root):
+    from cadence.sources import list_files
+    root = f"{tmp_root}/small files"
+    _write(f"{root}/TR0.json", ["", json.dumps([SONG, SONG | {"song_id": "SO2"}])])
+    _write(f"{root}/a b/B/C/D/E/x%y+z.json", [json.dumps(SONG), json.dumps(SONG | {"year": 1999})])
+    _write(f"{root}/a b/empty.json", [])
+    for left_out in ("a b/notes.txt", "a b/.TR1.json", "_old/TR1.json"):
+        _write(f"{root}/{left_out}", ["no record"])
+    df, files = scan_json_schema(spark, root, small_files=True), list_files(spark, root, glob="*.json")
+    by_spark = scan_json_schema(spark, root)
+    assert df.schema == by_spark.schema
+    assert sorted(map(repr, df.collect())) == sorted(map(repr, by_spark.collect())) and df.count() == 4
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root)
+    assert {(r.length, r.modified) for r in files.collect()} == {(r[0], r[1]) for r in found.select("length", "modificationTime").collect()}
+    assert {r.file for r in files.collect()} == {"TR0.json", "a b/B/C/D/E/x%y+z.json"}
+    assert not df.inputFiles() and not files.inputFiles()  # Spark's driver holds no list of them
+    _write(f"{root}/cut.json", ['{"song_id": '])  # cut off for the test
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        scan_json_schema(spark, root, small_files=True).collect()
+
+
 def test_many_folders_get_one_file_each(spark, tmp_root):
     import glob
     from cadence.sources import scan_parquet, write_partitioned
