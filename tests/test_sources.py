@@ -293,3 +293,6 @@ def test_many_folders_get_one_file_each(spark, tmp_root):
     back = scan_parquet(spark, f"{tmp_root}/many", df.schema)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.where("n < 10").collect()))
     assert len(glob.glob(f"{tmp_root}/many/*/*/*.parquet")) == 12 and glob.glob(f"{tmp_root}/many/_SUCCESS")
+    by_tasks = scan_parquet(spark, f"{tmp_root}/many", df.schema, ["year", "artist"])
+    assert by_tasks.schema == df.schema and sorted(map(repr, by_tasks.collect())) == sorted(map(repr, back.collect()))
+    assert not by_tasks.inputFiles()  # Spark's driver holds no list of them
