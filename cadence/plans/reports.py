@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_timestamp, file_date, floor_div, utc_date, utc_hour
 from cadence.operators import count_transitions, first_match_lookup, preview
+from cadence.operators.dedupe import row_digest
 from cadence.plans import star
 
 # ---------------------------------------------------------------------------
@@ -192,7 +193,8 @@ def late_rows_report(events: DataFrame) -> DataFrame:
 
 def repeated_lines_report(events: DataFrame) -> DataFrame:
     """Per daily log file: rows, distinct whole rows and the repeats (nulls equal)."""
-    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    digest = row_digest([c for c in events.columns if c != "source_file"])
+    copies = events.groupBy("source_file", *digest).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy(F.col("source_file").alias("file")).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
