@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_timestamp, floor_div
 from cadence.functions.time import MS_PER_DAY, MS_PER_HOUR
+from cadence.operators.dedupe import distinct_narrow
 from cadence.plans import star
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 FEEDBACK_PAGES = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist"}
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Events without repeats; a line that two files hold is one event."""
-    return events.drop("source_file").distinct()
+def distinct_events(events: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Columns ``keep`` of the events without repeats; a line that two files hold is one event."""
+    return distinct_narrow(events.drop("source_file"), keep)
 
 
 def _pages(page: str) -> Column:
@@ -90,7 +91,7 @@ def peak_streams(events: DataFrame) -> DataFrame:
     touches.  Starts and ends are added up per moment, then as running sums within each hour; the
     day's hours are put together from one row each.
     """
-    plays = distinct_events(star.plays(events)).where((F.col("length") >= 1) & (F.col("length") < F.lit(float("inf"))))
+    plays = distinct_events(star.plays(events), ["ts", "length"]).where((F.col("length") >= 1) & (F.col("length") < F.lit(float("inf"))))
     runs = plays.select(F.col("ts").alias("start"), (F.col("ts") + F.floor("length") * 1000).alias("end"))
     days = F.sequence(floor_div("start", MS_PER_DAY), floor_div(F.col("end") - 1, MS_PER_DAY))
     midnight = F.col("day") * MS_PER_DAY
@@ -120,7 +121,8 @@ def song_feedback(events: DataFrame, stretch: int = 1000) -> DataFrame:
     of which hands on one play.  Feedback without an item number or an earlier play isn't counted.
     """
     pages = [star.PLAY_PAGE, *FEEDBACK_PAGES.values()]
-    rows = events.where((F.col("userId") != F.lit("")) & F.col("page").isin(pages)).distinct()
+    rows = distinct_narrow(events.where((F.col("userId") != F.lit("")) & F.col("page").isin(pages)),
+                           ["sessionId", "userId", "itemInSession", "page", "ts", "song", "artist"])
     is_play = F.col("page") == F.lit(star.PLAY_PAGE)
     play = F.when(is_play, F.struct("itemInSession", "ts", "song", "artist"))
     session = ["sessionId", "userId", "stretch"]
@@ -153,7 +155,8 @@ def churn_features(events: DataFrame, snapshots: Sequence[dt.date], days: int =
     users = events.where(F.col("userId") != F.lit(""))
     at = F.col("snapshot")
     dates = F.array(*[F.lit(s).cast("long") for s in sorted(starts)])
-    recent = distinct_events(users.where(F.col("ts").between(min(starts) - span, max(starts) - 1)))
+    recent = distinct_events(users.where(F.col("ts").between(min(starts) - span, max(starts) - 1)),
+                             ["ts", "userId", "sessionId", "page", "level"])
     seen = recent.withColumn("snapshot", F.explode(F.filter(dates, lambda s: (F.col("ts") < s) & (F.col("ts") >= s - span))))
     day_bit = F.expr(f"shiftleft(1L, cast((snapshot - 1 - ts) div {MS_PER_DAY} as int))")
     counts = {"plays": star.PLAY_PAGE, "thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "adverts": "Roll Advert"}

@@ -48,7 +48,8 @@ def artist_payout_shares(events: DataFrame, song_records: DataFrame) -> DataFram
     Each paying listener counts as 1 in a month, split evenly over their plays.  Plays that match
     no song share the row whose ``artist_id`` is null, so a month's shares add up to its listeners.
     """
-    paid = distinct_events(star.user_plays(events).where(F.col("level") == F.lit("paid")))
+    paid = distinct_events(star.user_plays(events).where(F.col("level") == F.lit("paid")),
+                           ["ts", "userId", "song", "artist", "length"])
     day = utc_date("ts")
     texts = paid.groupBy(F.year(day).alias("year"), F.month(day).alias("month"), "userId", "song", "artist", "length").agg(
         F.count(F.lit(1)).alias("plays"))

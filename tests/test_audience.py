@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
-from cadence.plans import audience, catalogue
+from cadence.plans import audience, catalogue, reports
 from tests.test_edge_cases import DAY, events_df, known_df, rows, songs_df
 
 HOUR = 3_600_000
@@ -95,3 +96,18 @@ def test_reports_of_an_empty_log_are_empty(spark):
                   audience.song_feedback(log), audience.churn_features(log, [dt.date(2018, 11, 1)]),
                   catalogue.unmatched_songs(log, songs), catalogue.artist_payout_shares(log, songs)]:
         assert found.collect() == []
+
+
+def shuffle_keys(df) -> str:
+    return " ".join(re.findall(r"hashpartitioning\([^)]*\)", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_whole_rows_are_compared_without_moving_them(spark):
+    log = events_df(spark, [dict(ts=DAY), dict(ts=DAY), dict(ts=DAY, song=None, artist="x"), dict(ts=DAY, song="x", artist=None)])
+    (report,) = reports.repeated_lines_report(log).collect()
+    assert (report["rows"], report["distinct_rows"], report["repeated"]) == (4, 3, 1)
+    snapshot = dt.date(1970, 1, 1) + dt.timedelta(DAY // (24 * HOUR) + 1)
+    features = audience.churn_features(log, [snapshot])
+    assert [r["plays"] for r in features.collect()] == [3]
+    for df in (reports.repeated_lines_report(log), features):
+        assert shuffle_keys(df) and "userAgent" not in shuffle_keys(df)
