@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators import union_batches
+from cadence.operators import bounded_broadcast, union_batches
 
 
 def export_users(requested: DataFrame, tables: Mapping[str, tuple[DataFrame, str]], out: str) -> DataFrame:
@@ -25,11 +25,13 @@ def export_users(requested: DataFrame, tables: Mapping[str, tuple[DataFrame, str
     def line(name: str, row: Column) -> Column:
         return F.concat(F.lit(f'{{"table":"{name}","row":'), row, F.lit("}")).alias("value")
 
+    # sent to the tasks, so the tables' rows stay where they are and only requested ones become text
+    wanted = bounded_broadcast(users.withColumnRenamed("user_id", "_user"))
     lines = []
     for name, (table, column) in tables.items():
         row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in table.columns]), {"ignoreNullFields": "false"})
-        held = table.select(F.expr(f"try_cast(`{column}` as int)").alias("user_id"), line(name, row))
-        lines += [users.select("user_id", line(name, F.lit("null"))), held.join(users, "user_id", "left_semi")]
+        held = table.withColumn("_user", F.expr(f"try_cast(`{column}` as int)")).join(wanted, "_user", "left_semi")
+        lines += [users.select("user_id", line(name, F.lit("null"))), held.select(F.col("_user").alias("user_id"), line(name, row))]
     (union_batches(*lines).hint("rebalance", "user_id").write.mode("overwrite").partitionBy("user_id")
      .option("partitionOverwriteMode", "dynamic").text(out))
 

@@ -64,3 +64,21 @@ def test_user_exports_hold_every_row_and_are_replaced(spark, tmp_root):
     again = privacy.export_users(asked.where("user_id = 1"), tables, tmp_root)
     assert {tuple(r) for r in again.collect()} == {(1, "log", 0), (1, "known", 0)}
     assert held(1) == [] and len(held(2)) == 1
+
+
+def test_requested_users_are_sent_to_the_tables(spark, tmp_root, monkeypatch):
+    plans = []
+
+    def union(*lines, put=privacy.union_batches):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in lines)
+        return put(*lines)
+
+    monkeypatch.setattr(privacy, "union_batches", union)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a request list that looks large to Spark
+    try:
+        log = spark.createDataFrame([("1", "a"), ("2", "b")], "userId string, value string")
+        found = privacy.export_users(spark.createDataFrame([(1,)], "user_id int"), {"log": (log, "userId")}, tmp_root)
+        assert [tuple(r) for r in found.collect()] == [(1, "log", 1)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
