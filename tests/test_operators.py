@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cadence.operators import (QualityCheckError, check_not_empty, check_primary
                                count_nulls, count_orphans, count_too_long, dense_sequence,
                                first_per_key, insert_ignore, last_per_key, run_scalar_checks,
                                upsert_last_wins)
+from cadence.session import checkpoint_root
 
 
 def test_dense_sequence_matches_a_sorted_enumeration(spark):
@@ -24,6 +26,16 @@ def test_dense_sequence_matches_a_sorted_enumeration(spark):
     assert [(r.k, r.v) for r in by_id] == sorted(data)
 
 
+def test_dense_sequence_stores_repeated_texts_compressed(spark):
+    def stored() -> int:
+        return sum(p.stat().st_size for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if p.is_file())
+
+    text, before = "x" * 200, stored()
+    out = dense_sequence(spark.range(20_000).select("id", F.lit(text).alias("text")), "n", ["id"])
+    assert out.where((F.col("n") == F.col("id")) & (F.col("text") == text)).count() == 20_000
+    assert stored() - before < 20_000 * len(text) / 4
+
+
 def test_first_and_last_per_key_follow_the_order(spark):
     df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, None), (2, 5, "x")],
                                "k int, o int, v string")
