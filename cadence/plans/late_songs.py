@@ -37,7 +37,7 @@ def load_plays(store: Store, events: DataFrame, song_records: DataFrame) -> None
     last = store.max_value("songplays", "songplay_id") or 0
     rows = star.first_match_rows(events, song_records, carry=("song", "artist", "length"))
     numbered = dense_sequence(rows, "songplay_id", star.FIRST_MATCH_ORDER, last + 1)
-    facts = stage(numbered.withColumn("play_month", F.trunc("start_time", "month")), "plays")
+    facts = numbered.withColumn("play_month", F.trunc("start_time", "month"))
     texts = facts.where("song_id is null and song is not null and artist is not null and length is not null")
     months = [r[0] for r in facts.select("play_month").distinct().collect()]
     earlier = store.read("unmatched_plays").where(F.col("play_month").isin(months) & (F.col("songplay_id") <= last))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from collections import Counter
 
-from cadence.plans import exports, privacy, queries
+from cadence.plans import exports, late_songs, privacy, queries, star
+from cadence.plans.inputs import Inputs
+from cadence.sources import Store
 
 
 def bag(df, *leave_out: str) -> Counter:
@@ -45,6 +47,15 @@ def test_wide_plays_are_the_facts_with_their_dimension_rows(spark, data_dir, tmp
         assert bag(exports.songplays_flat_build(spark, root, f"{tmp_root}/flat")) == expected
 
 
+def test_loaded_plays_are_not_stored_a_second_time(spark, data_dir, tmp_root, monkeypatch):
+    i = Inputs(spark, str(data_dir / "sf0.001"))
+    copies = []
+    monkeypatch.setattr(late_songs, "stage", lambda df, label: copies.append(label) or df)
+    store = Store(spark, "plays_stored_once", f"{tmp_root}/db", dict(late_songs.TABLES))
+    late_songs.load_plays(store, i.activity_log, i.song_records)
+    assert copies == [] and store.count("songplays") == star.plays(i.activity_log).count()
+
+
 def test_user_exports_hold_every_row_and_are_replaced(spark, tmp_root):
     # made-up rows for the test
     log = spark.createDataFrame([("1", "a\n", None), ("1", "a\n", None), ("2", "b", 1.5), ("", "c", 2.0), (None, "d", 3.0)],
