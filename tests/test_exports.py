@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 from cadence.plans import exports, late_songs, privacy, queries, star
@@ -47,6 +48,13 @@ def test_wide_plays_are_the_facts_with_their_dimension_rows(spark, data_dir, tmp
         assert bag(exports.songplays_flat_build(spark, root, f"{tmp_root}/flat")) == expected
 
 
+def test_plays_without_a_song_are_not_dealt_by_their_missing_id(spark, data_dir):
+    i = Inputs(spark, str(data_dir / "sf0.001"))
+    plan = star.songplays_flat(i.activity_log, i.song_records, i.known_users)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Join LeftOuter, \(+(\w+)#", plan)
+    assert len(keys) == 2 and not {"song_id", "_song_id", "artist_id", "_artist_id"} & set(keys)
+
+
 def test_loaded_plays_are_not_stored_a_second_time(spark, data_dir, tmp_root, monkeypatch):
     i = Inputs(spark, str(data_dir / "sf0.001"))
     copies = []
